@@ -8,3 +8,17 @@ searches vectors.  Every job is a plain function over DataFrames; the query cata
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions inside Python tasks by value, so executors run
+    them even where the package is not installed."""
+    import sys
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_pickle_by_value()
