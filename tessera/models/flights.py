@@ -204,3 +204,16 @@ def delay_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   & F.col("taxi_out").isNotNull()
                                                   & F.col("distance").isNotNull())
     return linear_terms(spark, fit_linear(f, feats, "arr_delay"), feats)
+
+
+# Reference SQL (DuckDB) for the band job above, over tables registered under their names.
+FLIGHT_LOCATION_BUCKETS_SQL = """
+SELECT flight_id,
+  CAST(CAST(dep_lat >= 20 AS INTEGER) + CAST(dep_lat >= 27.5 AS INTEGER) + CAST(dep_lat >= 35 AS INTEGER) + CAST(dep_lat >= 42.5 AS INTEGER) + CAST(dep_lat >= 50 AS INTEGER) AS INTEGER) AS d_dep_lat,
+  CAST(CAST(dep_lon >= -120 AS INTEGER) + CAST(dep_lon >= -107.5 AS INTEGER) + CAST(dep_lon >= -95 AS INTEGER) + CAST(dep_lon >= -82.5 AS INTEGER) + CAST(dep_lon >= -70 AS INTEGER) AS INTEGER)
+    AS d_dep_lon,
+  CAST(CAST(arr_lat >= 20 AS INTEGER) + CAST(arr_lat >= 27.5 AS INTEGER) + CAST(arr_lat >= 35 AS INTEGER) + CAST(arr_lat >= 42.5 AS INTEGER) + CAST(arr_lat >= 50 AS INTEGER) AS INTEGER) AS d_arr_lat,
+  CAST(CAST(arr_lon >= -120 AS INTEGER) + CAST(arr_lon >= -107.5 AS INTEGER) + CAST(arr_lon >= -95 AS INTEGER) + CAST(arr_lon >= -82.5 AS INTEGER) + CAST(arr_lon >= -70 AS INTEGER) AS INTEGER)
+    AS d_arr_lon
+FROM flights
+"""

@@ -76,3 +76,13 @@ def latest_file(spark: SparkSession, events: DataFrame, feeds=FEEDS) -> DataFram
 
 def latest_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_file(spark, Tables(spark, data_dir)("file_events"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+NEXT_MONTH_TO_LOAD_SQL = r"""
+WITH m AS (SELECT max(regexp_extract(file_name, '([0-9]{6})\.zip', 1)) AS ym FROM file_events
+           WHERE event_type = 'finalize' AND status = 'success'
+             AND regexp_full_match(file_name, 'landing/flights/[0-9]{4}(0[1-9]|1[0-2])\.zip'))
+SELECT strftime(CAST(strptime(ym, '%Y%m') AS DATE) + INTERVAL 1 MONTH, '%Y') AS year,
+       strftime(CAST(strptime(ym, '%Y%m') AS DATE) + INTERVAL 1 MONTH, '%m') AS month FROM m
+"""

@@ -135,3 +135,35 @@ def weblog_required_fields(spark: SparkSession, data_dir: str, out_dir: str | No
                            F.col("publish_time").alias("timestamp"))
     write_table(dead, f"{out}/dead_letter", "append")
     return spark.read.parquet(f"{out}/dead_letter")
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+READING_FIRST_FIELD_COUNTS_SQL = """
+SELECT split_part(data, ',', 1) AS first_field, count(*) AS line_count FROM readings
+WHERE contains(data, 'sensor') GROUP BY 1
+"""
+
+_PARSED_READINGS_SQL = r"""
+SELECT message_id, publish_time, f[1] AS key, CAST(trim(f[2]) AS DOUBLE) AS value FROM (
+  SELECT message_id, publish_time, string_split(regexp_replace(data, ',+$', ''), ',') AS f FROM {src})
+WHERE len(f) = 2 AND regexp_full_match(trim(f[2]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+"""
+
+READING_WINDOW_STAMP_SQL = f"""
+SELECT message_id, key, value, publish_time AS event_time,
+       time_bucket(INTERVAL 10 SECOND, publish_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       time_bucket(INTERVAL 10 SECOND, publish_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 10 SECOND
+         AS window_end
+FROM ({_PARSED_READINGS_SQL.format(src="readings")})
+"""
+
+_FIRST_READINGS = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY message_id
+                     ORDER BY publish_time) AS rn FROM readings) WHERE rn = 1)"""
+
+READING_LOCAL_PEAKS_SQL = f"""
+WITH p AS ({_PARSED_READINGS_SQL.format(src=_FIRST_READINGS)}),
+n AS (SELECT *, lag(value) OVER w AS pv, lead(value) OVER w AS nv FROM p
+      WINDOW w AS (PARTITION BY key ORDER BY publish_time, message_id))
+SELECT message_id, key, publish_time, value FROM n
+WHERE value > coalesce(pv, '-inf'::DOUBLE) AND value > coalesce(nv, '-inf'::DOUBLE)
+"""

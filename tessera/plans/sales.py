@@ -352,3 +352,151 @@ def customer_segmentation(spark: SparkSession, data_dir: str, high=(100, 5, 365)
         .when(F.coalesce(tier(medium), F.lit(False)), "Medium").otherwise("Low")
     return c.withColumn("segment", seg).select("customer_id", "average_purchase_amount", "total_purchase_amount",
                                                "product_count", "lifetime_days", "segment")
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+_UTC_DATE = "CAST(timezone('UTC', order_ts) AS DATE)"
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+WITH s AS (SELECT product_id, round(sum(quantity * unit_price), 2) AS total_sales FROM order_lines
+           WHERE quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY product_id),
+j AS (SELECT c.category_id, c.category_name, p.product_id, p.product_name, s.total_sales
+      FROM s JOIN products p USING (product_id) JOIN categories c ON p.category_id = c.category_id)
+SELECT category_name, product_id, product_name, total_sales FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY total_sales DESC, product_id) AS rn FROM j)
+WHERE rn <= 2
+"""
+
+TOP_SPEND_CUSTOMERS_SQL = """
+WITH t AS (SELECT customer_id, sum(quantity * unit_price) AS total_spend FROM order_lines
+           WHERE customer_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY 1)
+SELECT customer_id, total_spend, CAST(spend_rank AS INTEGER) AS spend_rank
+FROM (SELECT *, dense_rank() OVER (ORDER BY total_spend DESC) AS spend_rank FROM t) WHERE spend_rank <= 3
+"""
+
+DAILY_RUNNING_SALES_SQL = f"""
+SELECT order_id, line_number, product_id, {_UTC_DATE} AS order_date, quantity * unit_price AS amount,
+       sum(quantity * unit_price) OVER (PARTITION BY product_id ORDER BY {_UTC_DATE}
+                                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM order_lines
+"""
+
+SALES_BY_PRODUCT_TYPE_SQL = """
+SELECT p.product_type, sum(p.list_price) AS total_list_price, count(*) AS sales_count
+FROM order_lines o JOIN products p USING (product_id)
+WHERE o.order_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND o.order_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+GROUP BY 1 ORDER BY 2 DESC
+"""
+
+CHANNEL_SALES_SUMMARY_SQL = """
+SELECT channel, sum(quantity * unit_price) AS total_amount, avg(quantity * unit_price) AS mean_amount
+FROM order_lines GROUP BY channel ORDER BY total_amount DESC
+"""
+
+ORDER_LINE_LATEST_VERSION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, line_number ORDER BY ingested_at DESC) AS rn FROM order_lines)
+WHERE rn = 1
+"""
+
+_SHOPPER_KEY = "regexp_replace(customer_id, '^0+(.)', '\\1')"
+CURRENT_SHOPPERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT {_SHOPPER_KEY} AS customer_key, *,
+         row_number() OVER (PARTITION BY {_SHOPPER_KEY}
+                            ORDER BY updated_at DESC, city DESC NULLS LAST, email DESC NULLS LAST,
+                                     name DESC NULLS LAST) AS rn
+  FROM shoppers) WHERE rn = 1
+"""
+
+ORDER_MART_DENORMALIZE_SQL = f"""
+WITH d AS ({CURRENT_SHOPPERS_SQL}),
+dn AS (SELECT TRY_CAST(customer_key AS BIGINT) AS num, name, email, country, city FROM d
+       WHERE TRY_CAST(customer_key AS BIGINT) IS NOT NULL)
+SELECT o.order_id, o.line_number, o.customer_id, o.product_id, o.quantity, o.unit_price,
+       dn.name, dn.email, dn.country, dn.city
+FROM order_lines o LEFT JOIN dn ON o.customer_id = dn.num
+"""
+
+ORDER_MART_COGROUP_SQL = f"""
+WITH d AS (SELECT * FROM (
+  SELECT {_SHOPPER_KEY} AS customer_key, *,
+         row_number() OVER (PARTITION BY {_SHOPPER_KEY}
+                            ORDER BY updated_at, city NULLS FIRST, email NULLS FIRST, name NULLS FIRST) AS rn
+  FROM shoppers) WHERE rn = 1),
+dn AS (SELECT TRY_CAST(customer_key AS BIGINT) AS num, name, email, country, city FROM d
+       WHERE TRY_CAST(customer_key AS BIGINT) IS NOT NULL)
+SELECT o.order_id, o.line_number, o.customer_id, o.product_id, o.quantity, o.unit_price,
+       dn.name, dn.email, dn.country, dn.city
+FROM order_lines o JOIN dn ON o.customer_id = dn.num
+"""
+
+CUSTOMER_FIRST_LAST_SPAN_SQL = f"""
+SELECT customer_id, min(d) AS first_order_date, max(d) AS last_order_date,
+       CAST(date_diff('day', min(d), max(d)) AS INTEGER) AS span_days
+FROM (SELECT customer_id, {_UTC_DATE} AS d FROM order_lines WHERE customer_id IS NOT NULL) GROUP BY 1
+"""
+
+MISSING_ORDER_IDS_SQL = """
+WITH d AS (SELECT DISTINCT order_id FROM order_lines),
+g AS (SELECT order_id AS b, lag(order_id) OVER (ORDER BY order_id) AS a FROM d)
+SELECT a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS missing_count FROM g WHERE b - a > 1
+"""
+
+ORDER_BATCH_AUDIT_SQL = """
+SELECT batch_date, row_count, null_customer_id, null_quantity, null_unit_price, duplicate_rows,
+       (null_customer_id = 0 AND null_quantity = 0 AND null_unit_price = 0 AND duplicate_rows = 0) AS passed
+FROM (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS batch_date, count(*) AS row_count,
+             count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_id,
+             count(*) FILTER (WHERE quantity IS NULL) AS null_quantity,
+             count(*) FILTER (WHERE unit_price IS NULL) AS null_unit_price,
+             count(*) - count(DISTINCT CAST(order_id AS VARCHAR) || '_' || CAST(line_number AS VARCHAR))
+               AS duplicate_rows
+      FROM order_lines GROUP BY 1)
+"""
+
+TYPE_FILTERED_SALES_SQL = """
+SELECT p.product_type, sum(o.unit_price) AS total_unit_price, count(*) AS line_count
+FROM order_lines o JOIN products p USING (product_id) WHERE o.unit_price > 10 GROUP BY 1
+"""
+
+SHIP_DELAY_REPORT_SQL = f"""
+SELECT delay_class, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       sum(quantity * unit_price) AS total_sales
+FROM (SELECT *, CASE WHEN date_diff('day', {_UTC_DATE}, ship_date) <= 3 THEN 'Low'
+                     WHEN date_diff('day', {_UTC_DATE}, ship_date) <= 6 THEN 'Medium' ELSE 'High' END AS delay_class
+      FROM order_lines) GROUP BY 1
+"""
+
+CUSTOMER_CATEGORY_TOTALS_SQL = """
+SELECT o.customer_id, p.category_id, sum(o.quantity * o.unit_price) AS total_amount,
+       avg(o.quantity * o.unit_price) AS mean_amount, count(o.quantity * o.unit_price) AS line_count
+FROM order_lines o LEFT JOIN products p USING (product_id)
+GROUP BY 1, 2 HAVING sum(o.quantity * o.unit_price) > 1000 ORDER BY total_amount DESC
+"""
+
+CUSTOMER_SEGMENTATION_SQL = f"""
+WITH pp AS (SELECT customer_id, product_id, sum(quantity * unit_price) AS pt, min({_UTC_DATE}) AS d0,
+                   max({_UTC_DATE}) AS d1
+            FROM order_lines WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT customer_id, avg(pt) AS average_purchase_amount, sum(pt) AS total_purchase_amount,
+             count(*) AS product_count, CAST(date_diff('day', min(d0), max(d1)) AS INTEGER) AS lifetime_days
+      FROM pp GROUP BY 1)
+SELECT *, CASE WHEN average_purchase_amount > 100 AND product_count > 5 AND lifetime_days > 365 THEN 'High'
+               WHEN average_purchase_amount > 50 AND product_count > 3 AND lifetime_days > 180 THEN 'Medium'
+               ELSE 'Low' END AS segment
+FROM c
+"""
+
+PURCHASE_METRICS_JOB_SQL = f"""
+WITH d AS ({CURRENT_SHOPPERS_SQL}),
+cn AS (SELECT TRY_CAST(customer_key AS BIGINT) AS num, upper(trim(country)) AS country FROM d
+       WHERE TRY_CAST(customer_key AS BIGINT) IS NOT NULL),
+b AS (SELECT o.customer_id, o.quantity * o.unit_price AS amount, cn.country
+      FROM order_lines o LEFT JOIN cn ON o.customer_id = cn.num WHERE o.quantity * o.unit_price > 0)
+SELECT 'total_amount' AS metric, sum(amount) AS value FROM b
+UNION ALL SELECT 'mean_amount', avg(amount) FROM b
+UNION ALL SELECT 'purchase_count', CAST(count(*) AS DOUBLE) FROM b
+UNION ALL SELECT 'customer_count', CAST(count(DISTINCT customer_id) AS DOUBLE) FROM b
+UNION ALL SELECT 'country_count', CAST(count(DISTINCT country) AS DOUBLE) FROM b
+"""

@@ -66,3 +66,50 @@ def category_level_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_cycle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose chain of managers never ends, and whether they sit on the loop."""
     return endless_chains(Tables(spark, data_dir)("employees"), "employee_id", "manager_id")
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+SALARY_RANK_IN_DEPARTMENT_SQL = """
+SELECT employee_id, department_id, salary,
+       CAST(rank() OVER (PARTITION BY department_id ORDER BY salary DESC NULLS LAST) AS INTEGER) AS salary_rank
+FROM employees
+"""
+
+DEPARTMENT_SALARY_SUMMARY_SQL = """
+SELECT d.department_name, CAST(avg(e.salary) AS DOUBLE) AS avg_salary, max(e.salary) AS max_salary,
+       count(*) AS employee_count
+FROM employees e JOIN departments d ON e.department_id = d.department_id
+GROUP BY 1 HAVING avg(e.salary) > 60000 ORDER BY avg_salary DESC
+"""
+
+ABOVE_DEPARTMENT_AVERAGE_SQL = """
+WITH a AS (SELECT department_id, avg(salary) AS av FROM employees WHERE department_id IS NOT NULL GROUP BY 1)
+SELECT e.employee_id, e.employee_name, e.department_id, e.salary, CAST(a.av AS DOUBLE) AS department_avg
+FROM employees e JOIN a ON e.department_id = a.department_id WHERE e.salary > a.av
+"""
+
+TOP_TWO_SALARIES_SQL = """
+WITH m AS (SELECT department_id, max(salary) AS mx FROM employees GROUP BY 1)
+SELECT m.department_id, m.mx AS highest_salary,
+       (SELECT max(e.salary) FROM employees e
+        WHERE e.department_id IS NOT DISTINCT FROM m.department_id AND e.salary < m.mx) AS second_salary
+FROM m
+"""
+
+SECOND_HIGHEST_SALARY_SQL = """
+SELECT (SELECT max(salary) FROM (SELECT salary, rank() OVER (ORDER BY salary DESC) AS r
+                                 FROM employees WHERE salary IS NOT NULL) WHERE r = 2) AS second_salary
+"""
+
+REPORTING_CYCLE_CHECK_SQL = """
+WITH RECURSIVE walk(start_id, cur, steps) AS (
+  SELECT employee_id, employee_id, 0 FROM employees
+  UNION ALL
+  SELECT w.start_id, e.manager_id, w.steps + 1 FROM walk w JOIN employees e ON e.employee_id = w.cur
+  WHERE e.manager_id IS NOT NULL AND e.manager_id IN (SELECT employee_id FROM employees)
+        AND w.steps <= (SELECT count(*) FROM employees)
+)
+SELECT start_id AS employee_id,
+       bool_or(cur = start_id AND steps > 0) AS on_cycle
+FROM walk GROUP BY start_id HAVING max(steps) > (SELECT count(*) FROM employees)
+"""

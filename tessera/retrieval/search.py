@@ -127,3 +127,14 @@ def assemble_prompts(queries: DataFrame, neighbors: DataFrame, documents: DataFr
     return queries.select("query_id").distinct().join(ctx, "query_id", "left").select(
         "query_id", F.concat(F.lit("Context:\n"), data, F.lit(f"\n\nQuestion: {head}"),
                              F.col("query_id").cast("string"), F.lit(tail)).alias("prompt"))
+
+
+# Reference SQL (DuckDB): exact top five by dot product for the query vectors
+# (vec_id divisible by 50), over the embeddings table.
+EXACT_TOP5_DOT_SQL = """
+WITH q AS (SELECT vec_id AS query_id, CAST(embedding AS DOUBLE[]) AS qe FROM embeddings WHERE vec_id % 50 = 0),
+s AS (SELECT q.query_id, e.vec_id, list_dot_product(q.qe, CAST(e.embedding AS DOUBLE[])) AS score
+      FROM q JOIN embeddings e ON e.vec_id <> q.query_id)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s) WHERE rank <= 5
+"""
