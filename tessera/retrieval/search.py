@@ -75,8 +75,11 @@ def _query_blocks(queries: DataFrame):
 def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int = 5, exclude_self: bool = True) -> DataFrame:
     """Exact top-``k`` corpus rows by dot product per query, ties by smaller vec_id.
 
-    ``queries``: (query_id, embedding); ``corpus``: (vec_id, embedding).
+    ``queries``: (query_id, embedding); ``corpus``: (vec_id, embedding).  Rows without a
+    vector cannot be scored and take no part.
     """
+    queries = queries.where(F.col("embedding").isNotNull())
+    corpus = corpus.where(F.col("embedding").isNotNull())
     results = None
     for qids, qbc in _query_blocks(queries.select("query_id", "embedding")):
         cand = corpus.select("vec_id", "embedding").mapInPandas(
@@ -98,7 +101,8 @@ def approx_neighbors(queries: DataFrame, corpus: DataFrame, k: int = 10, cells:
                      exclude_self: bool = True, seed: int = 5) -> DataFrame:
     """Approximate top-``k``: only corpus cells among each query's ``probes`` nearest
     centres are scored; returned scores are exact dot products."""
-    model, assigned = build_cells(corpus, cells, seed)
+    queries = queries.where(F.col("embedding").isNotNull())
+    model, assigned = build_cells(corpus.where(F.col("embedding").isNotNull()), cells, seed)
     centres = np.array(model.clusterCenters(), dtype=np.float64)
     results = None
     for qids, qbc in _query_blocks(queries.select("query_id", "embedding")):
@@ -132,9 +136,10 @@ def assemble_prompts(queries: DataFrame, neighbors: DataFrame, documents: DataFr
 # Reference SQL (DuckDB): exact top five by dot product for the query vectors
 # (vec_id divisible by 50), over the embeddings table.
 EXACT_TOP5_DOT_SQL = """
-WITH q AS (SELECT vec_id AS query_id, CAST(embedding AS DOUBLE[]) AS qe FROM embeddings WHERE vec_id % 50 = 0),
+WITH q AS (SELECT vec_id AS query_id, CAST(embedding AS DOUBLE[]) AS qe FROM embeddings
+           WHERE vec_id % 50 = 0 AND embedding IS NOT NULL),
 s AS (SELECT q.query_id, e.vec_id, list_dot_product(q.qe, CAST(e.embedding AS DOUBLE[])) AS score
-      FROM q JOIN embeddings e ON e.vec_id <> q.query_id)
+      FROM q JOIN embeddings e ON e.vec_id <> q.query_id WHERE e.embedding IS NOT NULL)
 SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s) WHERE rank <= 5
 """
