@@ -63,3 +63,22 @@ def group_mean_join(df: DataFrame, by: str, value: str, out: str, null_group: bo
     means = df.groupBy(F.col(by).alias("_g")).agg(F.avg(value).alias(out))
     cond = df[by].eqNullSafe(F.col("_g")) if null_group else df[by] == F.col("_g")
     return df.join(means, cond, "left").drop("_g")
+
+
+def grade_answers(answers: DataFrame, key: DataFrame, submission: str = "submission_id",
+                  question: str = "question_id", answer: str = "answer",
+                  correct: str = "correct_answer") -> DataFrame:
+    """Share of the key's questions with at least one correct answer, per submission.
+
+    Every submission is graded at once; submissions with no correct answer keep a
+    score of 0.  A question may have several correct answers in ``key``.
+    """
+    n_questions = key.agg(F.count_distinct(question)).first()[0] or 0
+    hits = (answers.join(key, [question])
+            .where(F.col(answer) == F.col(correct))
+            .groupBy(submission).agg(F.count_distinct(question).alias("correct_questions")))
+    subs = answers.select(submission).distinct()
+    return subs.join(hits, submission, "left").select(
+        submission, F.coalesce("correct_questions", F.lit(0)).alias("correct_questions"),
+        (F.coalesce("correct_questions", F.lit(0)) / F.lit(n_questions) if n_questions
+         else F.lit(None).cast("double")).alias("score"))
