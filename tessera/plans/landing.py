@@ -70,7 +70,7 @@ def latest_file(spark: SparkSession, events: DataFrame, feeds=FEEDS) -> DataFram
     name = F.col("_n.file_name")
     valid = name.endswith(F.col("suffix")) & ~F.substring_index(name, "/", -1).startswith("_")
     return j.select("feed", name.alias("latest_file"), F.col("_n.event_ts").alias("event_ts"),
-                    F.when(name.isNull(), F.lit(None).cast("boolean")).otherwise(valid).alias("valid"),
+                    F.coalesce(valid, F.lit(False)).alias("valid"),
                     F.when(name.isNull(), "no file").when(~valid, "bad file name").alias("error"))
 
 

@@ -253,7 +253,8 @@ def purchase_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None
         .where(F.col("customer_number").isNotNull()) \
         .select(F.col("customer_number").alias("customer_id"), F.upper(F.trim("country")).alias("country"))
     buys = t("order_lines").select("customer_id", amount().alias("amount")).where(F.col("amount") > 0)
-    buys = buys.join(countries, "customer_id", "left")
+    # One input feeds three sinks: keep it for the three writes instead of re-reading it.
+    buys = buys.join(countries, "customer_id", "left").persist()
     write_parquet(buys.groupBy("customer_id").agg(F.sum("amount").alias("total_amount")),
                   f"{out}/spend_per_customer", "overwrite")
     write_parquet(buys.groupBy("country").agg(F.count(F.lit(1)).alias("purchase_count")),
@@ -265,6 +266,7 @@ def purchase_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None
     metrics = metrics.unpivot([], ["total_amount", "mean_amount", "purchase_count", "customer_count",
                                    "country_count"], "metric", "value")
     write_parquet(metrics, f"{out}/metrics", "overwrite")
+    buys.unpersist()
     return spark.read.parquet(f"{out}/metrics")
 
 
