@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows; a larger side is left to a shuffled
-    join (and to adaptive execution, which may still broadcast it after it is built).
+    The proof counts ``bound`` when given (a source table at least as large as ``df``,
+    e.g. the raw table a deduplicated dimension comes from; a Parquet count reads only
+    file footers), else at most ``max_rows + 1`` rows of ``df`` itself.  A larger side is
+    left to a shuffled join, which adaptive execution may still turn into a broadcast
+    once it has measured the side.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = bound if bound is not None else df
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -41,14 +46,14 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, value: str, ou
 
 
 def denormalize(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str,
-                columns: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                columns: list[str], max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Left-join ``columns`` of a one-row-per-key dimension onto every fact row.
 
     Unmatched facts are kept with NULLs; a matched dimension value is taken as stored,
     even when NULL.  The dimension is broadcast only when its size is proven small.
     """
     side = dim.select(F.col(dim_key).alias("_dk"), *[F.col(c).alias(f"_d_{c}") for c in columns])
-    joined = fact.join(bounded_broadcast(side, max_rows), fact_key == F.col("_dk"), "left")
+    joined = fact.join(bounded_broadcast(side, max_rows, bound), fact_key == F.col("_dk"), "left")
     for c in columns:
         joined = joined.withColumn(c, F.col(f"_d_{c}"))
     return joined.drop("_dk", *[f"_d_{c}" for c in columns])

@@ -129,13 +129,14 @@ CUSTOMER_ATTRS = ["name", "email", "country", "city"]
 def order_mart_denormalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order lines with the current customer's attributes; unmatched lines are kept.
 
-    The customer side is one row per key and is broadcast only when its size is proven
-    small; otherwise the join shuffles.
+    The customer side is one row per key and is broadcast only when the raw shopper
+    table (an upper bound on it) is proven small; otherwise the join shuffles.
     """
     t = Tables(spark, data_dir)
-    dim = with_customer_number(current_shoppers(t("shoppers"))).where(F.col("customer_number").isNotNull())
+    shoppers = t("shoppers")
+    dim = with_customer_number(current_shoppers(shoppers)).where(F.col("customer_number").isNotNull())
     lines = t("order_lines").select(*MART_COLUMNS)
-    mart = denormalize(lines, dim, lines["customer_id"], "customer_number", CUSTOMER_ATTRS)
+    mart = denormalize(lines, dim, lines["customer_id"], "customer_number", CUSTOMER_ATTRS, bound=shoppers)
     target = f"{_out(spark, out_dir, 'order_mart_denormalize')}/order_mart"
     write_table(mart, target, "truncate")
     return spark.read.parquet(target)
@@ -174,7 +175,9 @@ def clean_order_mart(spark: SparkSession, data_dir: str, out_dir: str | None = N
                          amount().alias("amount"))
                  .withColumn("order_month", F.date_format("order_date", "yyyy-MM")))
     target = f"{_out(spark, out_dir, 'clean_order_mart')}/sales_mart"
-    mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    # Rebalance by month: adaptive execution splits big months and merges small ones, so
+    # each month is written as a few well-sized files rather than one file per task.
+    mart.hint("rebalance", "order_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("order_month").parquet(target)
     return spark.read.parquet(target).drop("order_month")
 

@@ -87,7 +87,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
 
 def route_by_column(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
     """Send each record to the folder of its destination value (``<path>/<column>=<value>``)."""
-    df.write.mode(mode).partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
 
 
 def copy_tables(spark: SparkSession, manifest: list[tuple[str, str]], source_dir: str,
