@@ -59,3 +59,14 @@ def test_window_sums_keep_unsigned_decimals_only(spark, tmp_path):
                                       ("4", t(3), "a,2"), ("5", t(6), "b,1e2"), ("6", t(7), "b,4")])
     got = {r.window_start.minute: r.total for r in jobs.reading_window_sum_stream(spark, src, out, glob="r_*").collect()}
     assert got == {0: 3.5, 5: 4.0}
+
+
+def test_streamed_delivery_status_equals_batch_tracking(spark, sf, tmp_path):
+    from tessera.plans.landing import track_deliveries
+    from tessera.session import Tables
+    from tessera.streaming.deliveries import delivery_status_stream
+    streamed = delivery_status_stream(spark, sf, str(tmp_path / "out"))
+    batch = track_deliveries(Tables(spark, sf)("file_events"))
+    cols = ["file_name", "success", "first_success_ts", "error_message", "duplication_attempts", "attempt_count"]
+    a, b = streamed.select(*cols), batch.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
