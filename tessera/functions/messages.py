@@ -71,6 +71,26 @@ def parse_weblog(data: Column | str, extra_keys_ok: bool = False) -> Column:
     return F.when(ok, rec)
 
 
+def with_weblog(df: DataFrame, data: str = "data", out: str = "log", extra_keys_ok: bool = False) -> DataFrame:
+    """Add ``out``, the parsed web-log struct (NULL when the payload does not parse).
+
+    The payload is parsed once into a variant and its keys listed once; the typed
+    struct is built once and then checked, so every message costs one JSON parse.
+    """
+    keys = WEBLOG_KEYS
+    staged = (df.withColumn("_wl_v", F.try_parse_json(F.col(data)))
+                .withColumn("_wl_k", F.json_object_keys(F.col(data)))
+                .withColumn("_wl_r", _weblog_struct(F.col("_wl_v"))))
+    found = F.col("_wl_k")
+    present = F.coalesce(F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), found)) == 0, F.lit(False))
+    if not extra_keys_ok:
+        present = present & (F.size(found) == len(keys)) & (F.size(F.array_distinct(found)) == len(keys))
+    r = F.col("_wl_r")
+    ok = (present & r["lat"].isNotNull() & r["lng"].isNotNull() & r["event_ts"].isNotNull()
+          & r["http_response"].isNotNull() & r["num_bytes"].isNotNull())
+    return staged.withColumn(out, F.when(ok, r)).drop("_wl_v", "_wl_k", "_wl_r")
+
+
 def parse_reading(data: Column | str) -> Column:
     """``key,value`` sensor text → struct(key, value), or NULL.
 
@@ -102,6 +122,23 @@ def parse_review(data: Column | str) -> Column:
                                _vget(v, "review_text", "string").alias("review_text")))
 
 
+def with_review(df: DataFrame, data: str = "data", out: str = "review") -> DataFrame:
+    """Add ``out``, the parsed review struct (NULL when invalid), parsing the JSON once."""
+    staged = df.withColumn("_rv_v", F.try_parse_json(F.col(data)))
+    v = F.col("_rv_v")
+    staged = staged.withColumn("_rv_r", F.struct(
+        _vget(v, "book_id", "string").alias("book_id"), _vget(v, "rating", "double").alias("rating"),
+        _vget(v, "timestamp", "bigint").alias("_ts"), _vget(v, "review_text", "string").alias("review_text"),
+        _vtype(v, "rating").alias("_rt"), _vtype(v, "timestamp").alias("_tt")))
+    r = F.col("_rv_r")
+    ok = (has_keys(F.col(data), REVIEW_KEYS) & r["rating"].between(0, 5) & (r["_rt"] != F.lit("BOOLEAN"))
+          & r["_ts"].isNotNull() & (r["_tt"] != F.lit("BOOLEAN")))
+    return staged.withColumn(out, F.when(ok, F.struct(r["book_id"].alias("book_id"), r["rating"].alias("rating"),
+                                                      F.timestamp_seconds(r["_ts"]).alias("event_ts"),
+                                                      r["review_text"].alias("review_text")))) \
+        .drop("_rv_v", "_rv_r")
+
+
 def review_text(data: Column | str) -> Column:
     """The ``review_text`` of a JSON object when it is a string, else NULL."""
     v = F.try_parse_json(col_(data))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.messages import parse_reading, parse_review, parse_weblog, review_text
+from tessera.functions.messages import parse_reading, review_text, with_review, with_weblog
 from tessera.functions.text import char_signature, words
 from tessera.operators.dedup import first_per_key
 from tessera.operators.relational import bounded_broadcast
@@ -65,7 +65,7 @@ def reading_window_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_ratings(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Mean rating per book per event-time hour with the book's category name."""
-    valid = (first_delivery(reviews).withColumn("_v", parse_review("data")).where(F.col("_v").isNotNull())
+    valid = (with_review(first_delivery(reviews), "data", "_v").where(F.col("_v").isNotNull())
              .select("_v.book_id", "_v.rating", "_v.event_ts"))
     w = F.window("event_ts", "1 hour")
     agg = valid.groupBy("book_id", w.start.alias("window_start")) \
@@ -114,7 +114,7 @@ def response_destination(log_col: str = "log") -> F.Column:
 
 def hit_response_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route each web-log record to its response-class folder and count per destination."""
-    hits = first_delivery(Tables(spark, data_dir)("hit_messages")).withColumn("log", parse_weblog("data"))
+    hits = with_weblog(first_delivery(Tables(spark, data_dir)("hit_messages")))
     routed = hits.withColumn("destination", response_destination())
     target = f"{out_dir or workspace(spark, 'hit_response_routing')}/routed"
     route_by_column(routed.select("message_id", "publish_time", "data", "destination"), "destination", target)

@@ -192,6 +192,7 @@ def test_check_contract_counts_all_rows(spark):
 
 
 def test_reading_parser(spark):
+    # Made-up sensor lines for the test, some deliberately malformed.
     rows = ["a,0", "a,100", "a,101", "a,x", "b, 7.5e1 ,", ",,", "", "c,1,2", " K,5"]
     out = spark.createDataFrame([(r,) for r in rows], "d string").select(parse_reading("d").alias("p")).collect()
     got = [None if r.p is None else (r.p.key, r.p.value) for r in out]
@@ -211,6 +212,7 @@ def test_weblog_parser_exact_keys(spark):
 
 
 def test_review_parser(spark):
+    # Made-up review payloads for the test, some deliberately invalid.
     base = '{"book_id": "1", "title": "t", "author": "a", "review_text": "r", '
     rows = [base + '"rating": "4.5", "timestamp": 3600.9}', base + '"rating": 6, "timestamp": 1}',
             base + '"rating": 2, "timestamp": "12.5"}', base + '"rating": 2, "timestamp": "7"}', base]
