@@ -110,7 +110,7 @@ def enrich_rows(df: DataFrame, model: Callable[[pd.Series], pd.Series], source:
 
 
 def keyword_labels(texts: pd.Series, n: int = 3) -> pd.Series:
-    """A small stand-in model: the ``n`` most frequent words of each text, comma-joined."""
+    """A small example model: the ``n`` most frequent words of each text, comma-joined."""
     def top(t):
         counts: dict[str, int] = {}
         for w in str(t).lower().split():

@@ -505,3 +505,16 @@ UNION ALL SELECT 'purchase_count', CAST(count(*) AS DOUBLE) FROM b
 UNION ALL SELECT 'customer_count', CAST(count(DISTINCT customer_id) AS DOUBLE) FROM b
 UNION ALL SELECT 'country_count', CAST(count(DISTINCT country) AS DOUBLE) FROM b
 """
+
+SALES_ANALYSIS_PROCEDURE_SQL = f"""
+WITH l AS (SELECT *, quantity * unit_price AS item_total FROM order_lines
+           WHERE {_UTC_DATE} BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' AND quantity * unit_price >= 100),
+o AS (SELECT order_id, sum(item_total) AS ot FROM l GROUP BY 1),
+p AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(item_total) AS total_revenue
+      FROM l GROUP BY 1 ORDER BY total_revenue DESC, product_id LIMIT 5)
+SELECT (SELECT sum(ot) FROM o) AS total_sales, (SELECT avg(ot) FROM o) AS avg_order_value,
+       (SELECT count(*) FROM o) AS order_count,
+       (SELECT coalesce(list({{'product_id': product_id, 'total_quantity': total_quantity,
+                               'total_revenue': total_revenue}} ORDER BY total_revenue DESC, product_id), [])
+        FROM p) AS top_products
+"""
