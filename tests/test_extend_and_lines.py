@@ -69,3 +69,14 @@ def test_validated_mean_open_range(spark):
                                 ("2024-01-02, ,2",), ("2024-01-02,b,x",), ("2024-01-02,b,4",)], "value string")
     out = {r.name: r.mean_value for r in validated_mean(df, "2024-01-01", "2024-01-03").collect()}
     assert out == {"a": 3.0, "b": 4.0}
+
+
+def test_format_helpers(spark):
+    from tessera.functions.formats import capitalize_words, merge_maps, reverse_email, sorted_keys, strip_chars, two_decimals
+    df = spark.createDataFrame([("  hello   big\tworld ", "a@b.com", 2.125, {"a": 1, "b": 2}, {"b": 3, "c": 4})],
+                               "s string, e string, x double, l map<string,int>, r map<string,int>")
+    r = df.select(capitalize_words("s").alias("c"), reverse_email("e").alias("e"), two_decimals("x").alias("x"),
+                  merge_maps("l", "r").alias("m"), sorted_keys(merge_maps("l", "r")).alias("k"),
+                  strip_chars("s").alias("t")).first()
+    assert (r.c, r.e, r.x, r.m, list(r.k), r.t) == ("Hello Big World", "com_b_a", "2.13", {"a": 1, "b": 3, "c": 4},
+                                                    ["a", "b", "c"], "hello   big\tworld")
