@@ -167,3 +167,40 @@ n AS (SELECT *, lag(value) OVER w AS pv, lead(value) OVER w AS nv FROM p
 SELECT message_id, key, publish_time, value FROM n
 WHERE value > coalesce(pv, '-inf'::DOUBLE) AND value > coalesce(nv, '-inf'::DOUBLE)
 """
+
+_FIRST_REVIEWS = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY message_id
+                     ORDER BY publish_time) AS rn FROM review_messages) WHERE rn = 1)"""
+
+HOURLY_BOOK_RATINGS_SQL = f"""
+WITH j AS (SELECT data FROM {_FIRST_REVIEWS} WHERE json_valid(data) AND json_type(data) = 'OBJECT'
+             AND list_has_all(json_keys(data), ['book_id', 'title', 'author', 'review_text', 'rating', 'timestamp'])),
+v AS (SELECT data ->> '$.book_id' AS book_id, TRY_CAST(data ->> '$.rating' AS DOUBLE) AS rating,
+             json_type(data, '$.rating') AS rt, json_type(data, '$.timestamp') AS tt, data ->> '$.timestamp' AS tx
+      FROM j),
+t AS (SELECT book_id, rating,
+             CASE WHEN tt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(tx AS BIGINT)
+                  WHEN tt = 'DOUBLE' THEN CAST(trunc(TRY_CAST(tx AS DOUBLE)) AS BIGINT)
+                  WHEN tt = 'VARCHAR' AND regexp_full_match(tx, '[+-]?[0-9]+') THEN TRY_CAST(tx AS BIGINT) END AS ts
+      FROM v WHERE rt <> 'BOOLEAN' AND rating BETWEEN 0 AND 5),
+a AS (SELECT book_id, time_bucket(INTERVAL 1 HOUR, to_timestamp(ts), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+             round(avg(rating), 2) AS avg_rating, count(*) AS review_count
+      FROM t WHERE ts IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT p.product_id, c.category_name FROM products p JOIN categories c ON p.category_id = c.category_id)
+SELECT a.book_id, a.window_start, coalesce(c.category_name, 'Unknown') AS category, a.avg_rating, a.review_count
+FROM a LEFT JOIN c ON TRY_CAST(a.book_id AS BIGINT) = c.product_id
+"""
+
+REVIEW_WORD_COUNT_TOP_SQL = f"""
+WITH t AS (SELECT data ->> '$.review_text' AS txt FROM {_FIRST_REVIEWS}
+           WHERE json_valid(data) AND json_type(data) = 'OBJECT' AND json_type(data, '$.review_text') = 'VARCHAR'),
+w AS (SELECT unnest(string_split_regex(txt, '[ \\t\\n\\x0B\\f\\r]+')) AS word FROM t),
+c AS (SELECT word, count(*) AS cnt FROM w WHERE word <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt AS count
+FROM c ORDER BY cnt DESC, word LIMIT 10
+"""
+
+WEBLOG_REQUIRED_FIELDS_SQL = """
+SELECT data AS message, 'Invalid message' AS error, publish_time AS timestamp FROM hit_messages
+WHERE NOT coalesce(CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+                        THEN list_has_all(json_keys(data), ['ip', 'user_id', 'timestamp', 'http_request']) END, false)
+"""
