@@ -204,3 +204,23 @@ SELECT data AS message, 'Invalid message' AS error, publish_time AS timestamp FR
 WHERE NOT coalesce(CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
                         THEN list_has_all(json_keys(data), ['ip', 'user_id', 'timestamp', 'http_request']) END, false)
 """
+
+WEBLOG_PARSES_SQL = """CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+     AND len(json_keys(data)) = 9 AND len(list_distinct(json_keys(data))) = 9
+     AND list_has_all(json_keys(data), ['ip', 'user_id', 'lat', 'lng', 'timestamp', 'http_request', 'http_response',
+                                        'num_bytes', 'user_agent'])
+     THEN TRY_CAST(data ->> '$.lat' AS DOUBLE) IS NOT NULL AND TRY_CAST(data ->> '$.lng' AS DOUBLE) IS NOT NULL
+          AND TRY_CAST(data ->> '$.http_response' AS BIGINT) IS NOT NULL
+          AND TRY_CAST(data ->> '$.num_bytes' AS BIGINT) IS NOT NULL
+          AND TRY_CAST(data ->> '$.timestamp' AS TIMESTAMPTZ) IS NOT NULL
+     ELSE false END"""
+
+HIT_RESPONSE_ROUTING_SQL = f"""
+WITH f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY publish_time)
+                                        AS rn FROM hit_messages) WHERE rn = 1),
+d AS (SELECT CASE WHEN NOT ({WEBLOG_PARSES_SQL}) THEN 'unparsed'
+                  WHEN TRY_CAST(data ->> '$.http_response' AS BIGINT) BETWEEN 200 AND 599
+                  THEN CAST(TRY_CAST(data ->> '$.http_response' AS BIGINT) // 100 AS VARCHAR) || 'xx'
+                  ELSE 'other' END AS destination FROM f)
+SELECT destination, count(*) AS row_count FROM d GROUP BY 1
+"""
