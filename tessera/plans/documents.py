@@ -29,3 +29,11 @@ def passage_embedding(spark: SparkSession, data_dir: str, dims: int = 768, out_d
     stored = spark.read.parquet(f"{out}/vectors")
     export_vectors(stored, f"{out}/vectors_json")
     return stored
+
+
+# Reference SQL (DuckDB) for the chunking job, over the documents table.
+DOCUMENT_CHUNKING_SQL = """
+WITH d AS (SELECT doc_id, text, length(text) AS n FROM documents WHERE text IS NOT NULL AND length(text) > 0),
+c AS (SELECT doc_id, text, unnest(range(0, greatest(1, CAST(ceil((n - 200) / 800.0) AS BIGINT)))) AS i FROM d)
+SELECT doc_id, CAST(i AS INTEGER) AS chunk_index, substr(text, CAST(i * 800 + 1 AS BIGINT), 1000) AS passage FROM c
+"""

@@ -86,3 +86,19 @@ WITH m AS (SELECT max(regexp_extract(file_name, '([0-9]{6})\.zip', 1)) AS ym FRO
 SELECT strftime(CAST(strptime(ym, '%Y%m') AS DATE) + INTERVAL 1 MONTH, '%Y') AS year,
        strftime(CAST(strptime(ym, '%Y%m') AS DATE) + INTERVAL 1 MONTH, '%m') AS month FROM m
 """
+
+LATEST_LANDING_FILE_SQL = """
+WITH feeds(feed, suffix) AS (VALUES ('orders', '.parquet'), ('shoppers', '.parquet'), ('trips', '.parquet'),
+                                    ('reviews', '.parquet'), ('flights', '.zip')),
+e AS (SELECT f.feed, x.file_name, x.event_ts,
+             row_number() OVER (PARTITION BY f.feed ORDER BY x.event_ts DESC, x.file_name DESC) AS rn
+      FROM feeds f JOIN file_events x
+        ON starts_with(x.file_name, 'landing/' || f.feed || '/') AND x.event_type = 'finalize'),
+n AS (SELECT f.feed, f.suffix, e.file_name, e.event_ts FROM feeds f LEFT JOIN e ON e.feed = f.feed AND e.rn = 1)
+SELECT feed, file_name AS latest_file, event_ts,
+       coalesce(ends_with(file_name, suffix) AND NOT starts_with(string_split(file_name, '/')[-1], '_'), false) AS valid,
+       CASE WHEN file_name IS NULL THEN 'no file'
+            WHEN NOT (ends_with(file_name, suffix) AND NOT starts_with(string_split(file_name, '/')[-1], '_'))
+            THEN 'bad file name' END AS error
+FROM n
+"""
