@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.functions.lines import (parse_csv_lines, split_lines, to_entities, validate_person_lines,

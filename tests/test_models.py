@@ -3,7 +3,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tessera.models.documents import kmeans_costs
 from tessera.models.flights import classification_metrics, fit_linear
