@@ -49,6 +49,7 @@ def retrain_if_fresh(spark: SparkSession, trips: DataFrame, out_dir: str, as_of:
 
 
 def taxi_fare_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gated retrain of the linear fare model on the trip table (see ``retrain_if_fresh``)."""
     return retrain_if_fresh(spark, Tables(spark, data_dir)("taxi_trips"),
                             out_dir or workspace(spark, "taxi_fare_retrain"))
 

@@ -52,6 +52,7 @@ def next_period(events: DataFrame) -> DataFrame:
 
 
 def next_month_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month after the latest loaded monthly flight archive (earlier gaps ignored)."""
     return next_period(Tables(spark, data_dir)("file_events"))
 
 
@@ -75,6 +76,7 @@ def latest_file(spark: SparkSession, events: DataFrame, feeds=FEEDS) -> DataFram
 
 
 def latest_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest landed file of each feed and whether its name is valid."""
     return latest_file(spark, Tables(spark, data_dir)("file_events"))
 
 

@@ -60,6 +60,7 @@ def stamp_windows(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
 
 
 def reading_window_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parsed reading with its ten-second event-time window."""
     return stamp_windows(Tables(spark, data_dir)("readings"))
 
 

@@ -26,6 +26,7 @@ def derive_features(products: DataFrame) -> DataFrame:
 
 
 def product_feature_derive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing prices with 0, flag priced products, square the price and label name + type."""
     return derive_features(Tables(spark, data_dir)("products"))
 
 
