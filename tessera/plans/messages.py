@@ -80,6 +80,7 @@ def hourly_ratings(reviews: DataFrame, products: DataFrame, categories: DataFram
 
 
 def hourly_book_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean rating per book per event-time hour with its category, written to a table."""
     t = Tables(spark, data_dir)
     target = f"{out_dir or workspace(spark, 'hourly_book_ratings')}/book_ratings_hourly"
     write_table(hourly_ratings(t("review_messages"), t("products"), t("categories")), target, "truncate")
