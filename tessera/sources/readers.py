@@ -17,7 +17,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True, sep: str = ",", infer: bool = False) -> DataFrame:
     """CSV with a declared schema (the default for production loads), all strings, or inferred."""
-    reader = spark.read.option("header", header).option("sep", sep)
+    reader = (spark.read.option("header", header).option("sep", sep)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

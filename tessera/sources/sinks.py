@@ -65,7 +65,9 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "overwrite") -> None:
-    df.write.mode(mode).option("header", header).option("sep", sep).csv(path)
+    """Sharded CSV; values keep their leading and trailing spaces."""
+    (df.write.mode(mode).option("header", header).option("sep", sep)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_lines(df: DataFrame, path: str, fmt: str = "json", mode: str = "overwrite") -> None:
