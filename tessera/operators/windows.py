@@ -25,9 +25,11 @@ def neighbours(df: DataFrame, keys: list[str], bucket: Column, order: list[Colum
           .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_b")))
           .withColumn("_lag", F.lag(value).over(wb))
           .withColumn("_lead", F.lead(value).over(wb)))
-    summary = (df.withColumn("_b", bucket).withColumn("_ord", F.struct(*order))
-                 .groupBy(*keys, "_b")
-                 .agg(F.min_by(value, "_ord").alias("_first"), F.max_by(value, "_ord").alias("_last")))
+    # Bucket ends come from the windowed rows themselves (at most two rows per bucket),
+    # so the input is read and sorted once.
+    ends = b.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
+    summary = ends.groupBy(*keys, "_b").agg(F.min_by(value, "_ord").alias("_first"),
+                                            F.max_by(value, "_ord").alias("_last"))
     ws = Window.partitionBy(*keys).orderBy("_b")
     summary = summary.select(*keys, "_b",
                              F.lag("_last").over(ws).alias("_prev_b"),
