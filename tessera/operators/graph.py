@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.windows import global_positions
 from tessera.session import cut_lineage
 
 
@@ -20,16 +21,13 @@ def level_order(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int =
     Within a depth, nodes are ordered by their parent's position, then by id.
     """
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
-    frontier = edges.where(F.col("parent").isNull()) \
-        .withColumn("depth", F.lit(0)) \
-        .withColumn("position", F.row_number().over(Window.orderBy("id")))
+    frontier = global_positions(edges.where(F.col("parent").isNull()).withColumn("depth", F.lit(0)), ["id"])
     frontier = cut_lineage(frontier)
     levels = [frontier]
     for depth in range(1, max_depth + 1):
         children = edges.alias("c").join(frontier.select(F.col("id").alias("pid"), F.col("position").alias("ppos")),
                                          F.col("c.parent") == F.col("pid"))
-        children = children.withColumn("depth", F.lit(depth)) \
-            .withColumn("position", F.row_number().over(Window.orderBy("ppos", "id"))) \
+        children = global_positions(children.withColumn("depth", F.lit(depth)), ["ppos", "id"]) \
             .select("id", "parent", "depth", "position")
         children = cut_lineage(children)
         if children.isEmpty():

@@ -91,3 +91,23 @@ def rank_desc_by_levels(df: DataFrame, group: str, value: str, out: str) -> Data
     levels = levels.withColumn(out, (F.coalesce(F.sum("_c").over(w), F.lit(0)) + 1).cast("int"))
     return df.join(levels, df[group].eqNullSafe(F.col("_g")) & df[value].eqNullSafe(F.col("_v")), "left") \
         .drop("_g", "_v", "_c")
+
+
+def global_positions(df: DataFrame, order: list[str], out: str = "position") -> DataFrame:
+    """1-based position of every row in the global order of ``order`` (a unique key).
+
+    No single-partition window: rows are range-partitioned and sorted, materialised in the
+    shared checkpoint folder (so ids stay stable if a task is retried), numbered within
+    each partition, and shifted by the row counts of the partitions before it.
+    """
+    from tessera.session import cut_lineage
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = cut_lineage(ordered)
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    w = Window.partitionBy("_pid").orderBy("_mid")
+    return ordered.join(F.broadcast(offsets), "_pid") \
+        .withColumn(out, (F.col("_off") + F.row_number().over(w)).cast("int")) \
+        .drop("_pid", "_mid", "_off")

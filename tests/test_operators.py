@@ -280,3 +280,12 @@ def test_grade_answers_keeps_zero_scores(spark):
                                 "submission_id string, question_id int, answer string")
     out = {r.submission_id: r.score for r in grade_answers(ans, key).collect()}
     assert out == {"s1": 1.0, "s2": 0.0, "s3": 0.5}
+
+
+def test_global_positions_match_a_sort(spark):
+    from tessera.operators.windows import global_positions
+    rng = random.Random(9)
+    rows = [(rng.randint(0, 50), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a int, b int").repartition(7)
+    got = {(r.a, r.b): r.position for r in global_positions(df, ["a", "b"]).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(rows))}
