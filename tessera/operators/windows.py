@@ -59,24 +59,39 @@ def id_gaps(ids: DataFrame, id_col: str, bucket_size: int = 1 << 20) -> DataFram
     return inner.unionByName(cross).withColumn("missing_count", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def _merge_pass(df: DataFrame, keys: list[str], start: str, end: str, count: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    running_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = df.withColumn("_new", F.when(running_end.isNull() | (F.col(start) > running_end), 1).otherwise(0))
-    flagged = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return flagged.groupBy(*keys, "_island").agg(F.min(start).alias(start), F.max(end).alias(end),
-                                                F.sum(count).alias(count)).drop("_island")
-
-
 def merge_intervals(df: DataFrame, key: str, start: str, end: str, bucket: Column) -> DataFrame:
-    """Merge overlapping or touching closed intervals per key → (key, start, end, count).
-
-    Pass one merges within (key, bucket) partitions; pass two merges the resulting
-    islands per key, which are far fewer than the input rows.
+    """Merge overlapping or touching closed intervals per key → (key, start, end, _n).
+
+    A parallel prefix scan, so one busy key never sits in one task: ``bucket`` (which
+    must grow with ``start``, e.g. its date) splits each key's intervals.  Every bucket
+    learns the greatest end of all earlier buckets from a one-row-per-bucket summary,
+    finds its islands with windows over its own rows, and islands that continue an
+    earlier bucket's last island are relabelled from the same small summary before a
+    final aggregate merges them.
     """
-    base = df.select(key, start, end, bucket.alias("_bucket")).withColumn("_n", F.lit(1).cast("long"))
-    islands = _merge_pass(base, [key, "_bucket"], start, end, "_n")
-    return _merge_pass(islands, [key], start, end, "_n")
+    base = df.select(key, start, end, bucket.alias("_b"))
+    per_bucket = base.groupBy(key, "_b").agg(F.max(end).alias("_bmax"))
+    carry = per_bucket.select(key, "_b", F.max("_bmax").over(
+        Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_cin"))
+    w = Window.partitionBy(key, "_b").orderBy(start, end)
+    rows = base.join(carry, [key, "_b"])
+    running = F.greatest(F.col("_cin"), F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumn("_new", F.when(running.isNull() | (F.col(start) > running), 1).otherwise(0))
+    rows = rows.withColumn("_seq", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    islands = rows.groupBy(key, "_b", "_seq").agg(F.min(start).alias(start), F.max(end).alias(end),
+                                                  F.count(F.lit(1)).alias("_n"))
+    # Per bucket: the label of its last island, inherited from earlier buckets when the
+    # bucket holds only a continuation (seq 0).
+    last = islands.groupBy(key, "_b").agg(F.max("_seq").alias("_mseq"))
+    wb = Window.partitionBy(key).orderBy("_b")
+    label = F.when(F.col("_mseq") > 0, F.struct(F.col("_b").alias("b"), F.col("_mseq").alias("s")))
+    last = last.withColumn("_own", label).withColumn(
+        "_prev", F.last("_own", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+    labelled = islands.join(last.select(key, "_b", "_prev"), [key, "_b"]).withColumn(
+        "_label", F.when(F.col("_seq") == 0, F.col("_prev"))
+        .otherwise(F.struct(F.col("_b").alias("b"), F.col("_seq").alias("s"))))
+    return labelled.groupBy(key, "_label").agg(F.min(start).alias(start), F.max(end).alias(end),
+                                               F.sum("_n").alias("_n")).drop("_label")
 
 
 def rank_desc_by_levels(df: DataFrame, group: str, value: str, out: str) -> DataFrame:

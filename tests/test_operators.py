@@ -51,8 +51,9 @@ def test_merge_intervals_matches_brute_force(spark):
                 cur = [s, e, 1]
         expected.append((key, *cur))
     df = spark.createDataFrame(rows, "k string, s int, e int")
-    got = merge_intervals(df, "k", "s", "e", F.floor(F.col("s") / 50)).collect()
-    assert sorted((r.k, r.s, r.e, r._n) for r in got) == sorted(tuple(x) for x in expected)
+    for size in (50, 13, 3):
+        got = merge_intervals(df, "k", "s", "e", F.floor(F.col("s") / size)).collect()
+        assert sorted((r.k, r.s, r.e, r._n) for r in got) == sorted(tuple(x) for x in expected)
 
 
 def test_anagram_signature(spark):
