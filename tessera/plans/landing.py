@@ -75,6 +75,22 @@ def latest_file(spark: SparkSession, events: DataFrame, feeds=FEEDS) -> DataFram
                     F.when(name.isNull(), "no file").when(~valid, "bad file name").alias("error"))
 
 
+class BadLandingFile(ValueError):
+    """The newest file of a feed has a bad name, or the feed has no file."""
+
+
+def load_latest(spark: SparkSession, choices: DataFrame, feed: str, root: str) -> DataFrame:
+    """Read the chosen newest file of ``feed`` under ``root``; never fall back to an older one.
+
+    ``choices`` is the result of ``latest_file``.  A bad name or a missing file raises.
+    """
+    row = choices.where(F.col("feed") == feed).select("latest_file", "valid", "error").first()
+    if row is None or not row["valid"]:
+        raise BadLandingFile(f"{feed}: {row['error'] if row else 'unknown feed'}")
+    path = f"{root.rstrip('/')}/{row['latest_file']}"
+    return spark.read.parquet(path) if path.endswith(".parquet") else spark.read.format("binaryFile").load(path)
+
+
 def latest_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest landed file of each feed and whether its name is valid."""
     return latest_file(spark, Tables(spark, data_dir)("file_events"))

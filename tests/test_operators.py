@@ -290,3 +290,22 @@ def test_global_positions_match_a_sort(spark):
     df = spark.createDataFrame(rows, "a int, b int").repartition(7)
     got = {(r.a, r.b): r.position for r in global_positions(df, ["a", "b"]).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(rows))}
+
+
+def test_load_latest_reads_only_a_valid_newest_file(spark, tmp_path):
+    import pytest
+    from tessera.plans.landing import BadLandingFile, latest_file, load_latest
+    root = tmp_path / "bucket"
+    spark.createDataFrame([(1,)], "id int").write.parquet(str(root / "landing/orders/orders_2.parquet"))
+    ev = spark.createDataFrame([
+        (1, "landing/orders/orders_1.parquet", "finalize", ts("2024-01-01T00:00:00")),
+        (2, "landing/orders/orders_2.parquet", "finalize", ts("2024-01-02T00:00:00")),
+        (3, "landing/shoppers/shoppers_1.parquet", "finalize", ts("2024-01-01T00:00:00")),
+        (4, "landing/shoppers/_tmp_shoppers_2.parquet", "finalize", ts("2024-01-03T00:00:00"))],
+        "event_id long, file_name string, event_type string, event_ts timestamp")
+    choices = latest_file(spark, ev)
+    assert load_latest(spark, choices, "orders", str(root)).count() == 1
+    with pytest.raises(BadLandingFile):
+        load_latest(spark, choices, "shoppers", str(root))
+    with pytest.raises(BadLandingFile):
+        load_latest(spark, choices, "trips", str(root))
