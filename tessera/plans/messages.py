@@ -51,6 +51,20 @@ def reading_local_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("message_id", "key", "publish_time", "value"))
 
 
+def reading_silence_gaps(spark: SparkSession, data_dir: str, limit_minutes: int = 30) -> DataFrame:
+    """Sensor outages: per sensor key, consecutive parsed readings more than ``limit_minutes`` apart.
+
+    Readings are first deliveries ordered by publish time; neighbours are found per
+    (sensor, day) and stitched across days, as for local peaks.
+    """
+    r = parsed_readings(first_delivery(Tables(spark, data_dir)("readings")))
+    n = neighbours(r, ["key"], F.to_date("publish_time"), [F.col("publish_time"), F.col("message_id")],
+                   "publish_time", prev="gap_start", nxt="_next")
+    seconds = F.unix_micros("publish_time") / 1e6 - F.unix_micros("gap_start") / 1e6
+    return (n.where(F.col("gap_start").isNotNull() & (seconds > limit_minutes * 60))
+            .select("key", "gap_start", F.col("publish_time").alias("gap_end"), seconds.alias("gap_seconds")))
+
+
 def stamp_windows(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
     """Each parsed reading with its tumbling event-time window; stateless, nothing dropped."""
     p = parsed_readings(readings)
@@ -226,3 +240,11 @@ d AS (SELECT CASE WHEN NOT ({WEBLOG_PARSES_SQL}) THEN 'unparsed'
                   ELSE 'other' END AS destination FROM f)
 SELECT destination, count(*) AS row_count FROM d GROUP BY 1
 """
+
+READING_SILENCE_GAPS_SQL = f"""
+WITH p AS ({_PARSED_READINGS_SQL.format(src=_FIRST_READINGS)}),
+n AS (SELECT key, publish_time, lag(publish_time) OVER (PARTITION BY key ORDER BY publish_time, message_id) AS gap_start
+      FROM p)
+SELECT key, gap_start, publish_time AS gap_end, epoch_us(publish_time) / 1e6 - epoch_us(gap_start) / 1e6 AS gap_seconds
+FROM n WHERE gap_start IS NOT NULL AND epoch_us(publish_time) / 1e6 - epoch_us(gap_start) / 1e6 > 1800
+"""
