@@ -38,3 +38,32 @@ def test_retrain_skips_stale_data(spark, tmp_path):
     trips = spark.createDataFrame([("k", old)], "unique_key string, trip_start_timestamp timestamp")
     status = retrain_if_fresh(spark, trips, str(tmp_path)).first()
     assert status.status == "stale" and status.rmse is None
+
+
+def _trips(spark, n, noise, start):
+    import random
+    rng = random.Random(2)
+    rows = []
+    for i in range(n):
+        lon, lat = -87.7 + rng.random() * 0.2, 41.8 + rng.random() * 0.2
+        ts = start + dt.timedelta(hours=i)
+        fare = 10 + 20 * (lon + 87.7) + rng.gauss(0, noise)
+        rows.append((f"{i:028x}", ts, 1.0, max(fare, 3.5), None, lon, lat, lon + 0.01, lat + 0.01))
+    return spark.createDataFrame(rows, "unique_key string, trip_start_timestamp timestamp, trip_miles double, "
+                                       "fare double, tolls double, pickup_longitude double, pickup_latitude double, "
+                                       "dropoff_longitude double, dropoff_latitude double")
+
+
+def test_retrain_promotes_or_rejects_by_error(spark, tmp_path):
+    from tessera.models.fares import retrain_if_fresh
+    start = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    trips = _trips(spark, 30000, 1.0, start)
+    good = retrain_if_fresh(spark, trips, str(tmp_path / "a"), version_name="v1").first()
+    assert good.status == "promoted" and good.rmse <= 10 and good.train_rows > 0 and good.valid_rows > 0
+    assert (tmp_path / "a" / "models" / "v1").exists()
+    strict = retrain_if_fresh(spark, trips, str(tmp_path / "b"), limit=0.01, version_name="v2").first()
+    assert strict.status == "rejected" and not (tmp_path / "b" / "models" / "v2").exists()
+    metrics = spark.read.parquet(str(tmp_path / "b" / "model_metrics")).collect()
+    assert [(r.version_name, round(r.rmse, 9)) for r in metrics] == [("v2", round(strict.rmse, 9))]
+    tiny = retrain_if_fresh(spark, trips.limit(3), str(tmp_path / "c")).first()
+    assert tiny.status == "empty" and tiny.rmse is None
