@@ -87,3 +87,17 @@ def test_sales_messages_need_keys_amount_and_real_date(spark):
     out = parse_sales(spark.createDataFrame(msgs, "data string"), dt.datetime(2025, 1, 1, 13, 45, 30, tzinfo=UTC))
     rows = [tuple(r) for r in out.collect()]
     assert rows == [("1", "a", 2.5, dt.datetime(2024, 1, 5, 13, 45, 30))]
+
+
+def test_dedup_table_counts_and_in_place_replace(spark, tmp_path):
+    from tessera.plans.customers import SHOPPER_COLUMNS, dedup_table
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [("0007", "a", None, 1, "", "US", "x", t, "f1"), ("7", "b", None, 1, "", "US", "y", t, "f2"),
+            ("7", "b", None, 1, "", "US", "y", t, "f2"), ("8", "c", None, 2, "", "DE", "z", t, "f1")]
+    src = str(tmp_path / "shoppers")
+    spark.createDataFrame(rows, ", ".join(f"{c} {ty}" for c, ty in zip(SHOPPER_COLUMNS, [
+        "string", "string", "string", "int", "string", "string", "string", "timestamp", "string"]))).write.parquet(src)
+    out, counts = dedup_table(spark, src, src)
+    assert counts == {"processed_count": 2, "duplicate_count": 2}
+    assert sorted((r.customer_key, r.city) for r in out.collect()) == [("7", "y"), ("8", "z")]
+    assert out.columns == ["customer_key", *SHOPPER_COLUMNS]
