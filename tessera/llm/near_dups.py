@@ -38,7 +38,7 @@ def superminhash(sets: list[np.ndarray], table: np.ndarray) -> np.ndarray:
         if not len(item):
             break
         slot = table[(item % np.uint64(_PERMUTATIONS)).astype(np.int64), step]
-        offer = (mix(item + np.uint64(step + 1) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(8)) | np.uint64(step << 56)
+        offer = (mix(item + np.uint64((step + 1) * 0xD1342543DE82EF95 % 2**64)) >> np.uint64(8)) | np.uint64(step << 56)
         np.minimum.at(best.reshape(-1), doc * size + slot, offer)
         going = best.max(axis=1) >= np.uint64((step + 1) << 56)
         more = going[doc]

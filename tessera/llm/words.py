@@ -44,32 +44,35 @@ class WordHasher:
             self.power = _powers(_BASE, n)
             self.inverse = _powers(pow(_BASE, -1, 2**64), n)
 
-    def _slice(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every word of one slice."""
+    def _slice(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and hash of every word of one slice."""
         self._grow(len(data) + 1)
         edge = np.diff(np.concatenate(([True], self.space[data], [True])).astype(np.int8))
         starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.value[data] * self.power[:len(data)], out=total[1:])
-        return starts, mix((total[ends] - total[starts]) * self.inverse[starts])
+        return starts, ends, mix((total[ends] - total[starts]) * self.inverse[starts])
 
-    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words, and where each text's words begin (one more entry than texts)."""
-        joined = np.frombuffer(b" ".join(texts), np.uint8)
-        starts, hashes, at = [], [], 0
+    def locate(self, texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The joined texts; start, end and hash of every word in them; where each text's words begin."""
+        text = b" ".join(texts)
+        joined = np.frombuffer(text, np.uint8)
+        parts, at = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))], 0
         while at < len(joined):
             end = min(at + _SLICE, len(joined))
             while end < len(joined) and not self.space[joined[end]]:
                 step = np.flatnonzero(self.space[joined[end:end + _SLICE]])
                 end = end + int(step[0]) if len(step) else min(end + _SLICE, len(joined))
-            first, found = self._slice(joined[at:end])
-            starts.append(first + at)
-            hashes.append(found)
+            starts, ends, hashes = self._slice(joined[at:end])
+            parts.append((starts + at, ends + at, hashes))
             at = end
-        start = np.concatenate(starts) if starts else np.empty(0, np.int64)
+        starts, ends, hashes = (np.concatenate(p) for p in zip(*parts))
         sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
-        bounds = np.concatenate(([0], np.searchsorted(start, np.cumsum(sizes))))
-        return (np.concatenate(hashes) if hashes else np.empty(0, np.uint64)), bounds
+        return text, starts, ends, hashes, np.concatenate(([0], np.searchsorted(starts, np.cumsum(sizes))))
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words, and where each text's words begin (one more entry than texts)."""
+        return self.locate(texts)[3:]
 
 
 def runs(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
