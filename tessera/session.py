@@ -31,8 +31,9 @@ class Tables:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test), a private folder is made and
-    registered as the checkpoint directory so ``DataFrame.checkpoint`` works too.
+    When the setting is absent on one machine (a laptop or a test), a private folder is
+    made and registered as the checkpoint directory so ``DataFrame.checkpoint`` works too.
+    On a cluster executors could not see such a folder, so there the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -41,6 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="tessera-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
