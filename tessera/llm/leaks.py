@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.filters import BITS, bit_filter, is_set
 from tessera.llm.staging import staged, utf8
 from tessera.llm.words import WordHasher, runs, shingle_sets, slices
 
-_FILTER_BITS = 1 << 27
+_SHIFT = 64 - (BITS.bit_length() - 1)
 _SLICE_BYTES = 4 << 20
 
 
@@ -56,11 +57,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
     wanted = staged(items.select(F.col(item_id).cast("string").alias("item"), utf8(item_text).alias("text")).where("item is not null")
                     .mapInArrow(item_sets, "item string, shingles array<long>, minima array<long>"), "leaks")
     keys = wanted.select("item", F.explode("minima").alias("key"))
-    bits = np.zeros(_FILTER_BITS, bool)
-    for batch in keys.select(F.shiftrightunsigned("key", 64 - 27).alias("bit")).distinct().toLocalIterator():
-        bits[batch.bit] = True
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(np.packbits(bits).tobytes())
+    sent = docs.sparkSession.sparkContext.broadcast(bit_filter(keys, F.shiftrightunsigned("key", _SHIFT)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, flags = WordHasher(fold_case=True), np.frombuffer(sent.value, np.uint8)
@@ -73,8 +70,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
                 short = [i for i in range(b - a) if 0 < bounds[i + 1] - bounds[i] < shingle]
                 key = np.concatenate([key[whole], *(runs(words[bounds[i]:bounds[i + 1]], int(bounds[i + 1] - bounds[i])) for i in short)])
                 text = np.concatenate([text[:len(whole)][whole], np.array(short, np.int64)])
-                bit = (key >> np.uint64(64 - 27)).astype(np.int64)
-                hit = (flags[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+                hit = is_set(flags, (key >> np.uint64(_SHIFT)).astype(np.int64))
                 yield pa.record_batch([pa.array(ids[a:b][text[hit]], pa.int64()), pa.array(key[hit].view(np.int64))], names=["id", "key"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text")).where("id is not null")

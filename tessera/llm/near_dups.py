@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
+from tessera.llm.filters import may_be_in
 from tessera.llm.staging import staged, utf8
 from tessera.llm.words import WordHasher, mix, shingle_sets, slices
 
@@ -148,12 +149,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = known.join(copies.where("id <> first").select("id"), "id", "left_anti")
 
     # candidates: buckets with at least two different sets
-    member = distinct.select("id", F.explode("bands").alias("bucket")).distinct()
+    member = distinct.select("id", F.explode("bands").alias("bucket"))
     bucket = member.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("members"),
                                           F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("content"))
     bucket = bucket.where("members > 1").groupBy("pivot", "members", "content").agg(F.min("bucket").alias("bucket"))
-    shared = staged(member.join(bucket.select("bucket", "pivot", "members"), "bucket"), "near-dups")
-    wanted = staged(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near-dups")
+    shared = staged(member.join(bucket.select("bucket", "pivot"), "bucket").distinct(), "near-dups")
+    wanted = staged(may_be_in(texts.where("id is not null"), shared.select("id"), "id"), "near-dups")
 
     def tested(blocks: DataFrame) -> DataFrame:
         return staged(blocks.join(wanted, "id").groupBy("block").applyInArrow(_tester(shingle, percent), "a long, b long"),
