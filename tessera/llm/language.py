@@ -101,8 +101,12 @@ class CodeModel:
         return share.argmax(axis=1), ranked[:, -1], lead
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 2000) -> CodeModel:
-    """Fit on at most ``per_language`` whole texts of each language, chosen by a hash of the text."""
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1000) -> CodeModel:
+    """Fit on at most ``per_language`` whole texts of each language, chosen by a hash of the text.
+
+    Up to 1,000 (``spark.sql.optimizer.windowGroupLimitThreshold``) every partition sends only
+    that many texts of a language; with more, all texts of a language would meet in one task.
+    """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()) \
         .select(F.col(lang_col).alias("language"), F.col(text_col).alias("text"))
     order = Window.partitionBy("language").orderBy(F.xxhash64("text"))
