@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.filters import BITS, bit_filter, is_set
+from tessera.llm.filters import BITS, bit_filter, is_set, may_be_in
 from tessera.llm.staging import staged, utf8
 from tessera.llm.words import WordHasher, runs, shingle_sets, slices
 
@@ -92,6 +92,6 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
                                   names=["id", "item", "n_shared", "item_shingles"])
 
-    found = texts.join(tests, "id").mapInArrow(confirm, "id long, item string, n_shared long, item_shingles long").distinct()
+    found = may_be_in(texts, tests.select("id"), "id").join(tests, "id").mapInArrow(confirm, "id long, item string, n_shared long, item_shingles long").distinct()
     return found.select(F.col("id").alias(id_col), F.col("item").cast(items.schema[item_id].dataType).alias("item_id"),
                         "n_shared", "item_shingles")
