@@ -6,6 +6,8 @@ NULL, so one malformed message can neither stop a job nor reach a typed table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ REVIEW_KEYS = ["book_id", "title", "author", "review_text", "rating", "timestamp
 _DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 
+_INSTANT = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?"
+
+
 def _vget(v: Column, key: str, type_: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", type_)
 
@@ -29,31 +34,53 @@ def _vtype(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
 
 
-def has_keys(data: Column | str, keys: list[str], exact: bool = False) -> Column:
-    """The JSON object text carries all ``keys`` (``exact``: and no other key).
-
-    Text that is not a JSON object has no keys.
-    """
-    found = F.json_object_keys(col_(data))
-    present = F.coalesce(F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), found)) == 0,
-                         F.lit(False))
+def holds_keys(found: Column, keys: list[str], exact: bool = False) -> Column:
+    """``found``, the keys of a JSON object, has all ``keys`` (``exact``: and no other or repeated key)."""
+    present = F.coalesce(F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), found)) == 0, F.lit(False))
     if not exact:
         return present
     return present & (F.size(found) == len(keys)) & (F.size(F.array_distinct(found)) == len(keys))
 
 
-def _weblog_struct(v: Column) -> Column:
-    return F.struct(
-        _vget(v, "ip", "string").alias("ip"),
-        _vget(v, "user_id", "string").alias("user_id"),
-        _vget(v, "lat", "double").alias("lat"),
-        _vget(v, "lng", "double").alias("lng"),
-        _vget(v, "timestamp", "string").try_cast("timestamp").alias("event_ts"),
-        _vget(v, "http_request", "string").alias("http_request"),
-        _vget(v, "http_response", "bigint").alias("http_response"),
-        _vget(v, "num_bytes", "bigint").alias("num_bytes"),
-        _vget(v, "user_agent", "string").alias("user_agent"),
-    )
+def has_keys(data: Column | str, keys: list[str], exact: bool = False) -> Column:
+    """The JSON object text carries all ``keys``; text that is not a JSON object has none."""
+    return holds_keys(F.json_object_keys(col_(data)), keys, exact)
+
+
+def json_number(v: Column, key: str, type_: str = "double") -> Column:
+    """A number or numeric text; integers must be written without a fraction.  Booleans are no numbers."""
+    text = _vget(v, key, "string")
+    return F.when(full_match(text, _DECIMAL if type_ == "double" else r"[+-]?\d+"), text).try_cast(type_)
+
+
+def parsed_once(data: Column, record: Callable[[Column], Column], valid: Callable[[Column, Column], Column]) -> Column:
+    """An array with the one record that ``record`` builds from the JSON value, or with NULL.
+
+    ``valid`` judges the record and the object's keys.  Exploding the array before any
+    filter keeps the optimizer from copying the parse into it, so a payload is parsed once.
+    """
+    read = F.array(F.struct(F.try_parse_json(data).alias("v"), F.json_object_keys(data).alias("keys")))
+    built = F.transform(read, lambda x: F.struct(record(x["v"]).alias("record"), x["keys"].alias("keys")))
+    return F.transform(built, lambda x: F.when(valid(x["record"], x["keys"]), x["record"]))
+
+
+def _weblogs(data: Column, extra_keys_ok: bool) -> Column:
+    def record(v: Column) -> Column:
+        time = _vget(v, "timestamp", "string")
+        return F.struct(*[_vget(v, k, "string").alias(k) for k in ("ip", "user_id")],
+                        *[json_number(v, k).alias(k) for k in ("lat", "lng")],
+                        F.when(full_match(time, _INSTANT), time).try_cast("timestamp").alias("event_ts"),
+                        _vget(v, "http_request", "string").alias("http_request"),
+                        *[json_number(v, k, "bigint").alias(k) for k in ("http_response", "num_bytes")],
+                        _vget(v, "user_agent", "string").alias("user_agent"))
+
+    def valid(log: Column, keys: Column) -> Column:
+        ok = holds_keys(keys, WEBLOG_KEYS, exact=not extra_keys_ok)
+        for name in ("lat", "lng", "event_ts", "http_response", "num_bytes"):
+            ok = ok & log[name].isNotNull()
+        return ok
+
+    return parsed_once(data, record, valid)
 
 
 def parse_weblog(data: Column | str, extra_keys_ok: bool = False) -> Column:
@@ -61,34 +88,14 @@ def parse_weblog(data: Column | str, extra_keys_ok: bool = False) -> Column:
 
     The object must have exactly the nine keys (``extra_keys_ok``: at least them); lat
     and lng must read as numbers, http_response and num_bytes as integers (numeric
-    strings accepted) and timestamp as an ISO-8601 instant.
+    strings accepted) and timestamp as an ISO-8601 date and time.
     """
-    data = col_(data)
-    rec = _weblog_struct(F.try_parse_json(data))
-    ok = (has_keys(data, WEBLOG_KEYS, exact=not extra_keys_ok)
-          & rec["lat"].isNotNull() & rec["lng"].isNotNull() & rec["event_ts"].isNotNull()
-          & rec["http_response"].isNotNull() & rec["num_bytes"].isNotNull())
-    return F.when(ok, rec)
+    return F.get(_weblogs(col_(data), extra_keys_ok), 0)
 
 
 def with_weblog(df: DataFrame, data: str = "data", out: str = "log", extra_keys_ok: bool = False) -> DataFrame:
-    """Add ``out``, the parsed web-log struct (NULL when the payload does not parse).
-
-    The payload is parsed once into a variant and its keys listed once; the typed
-    struct is built once and then checked, so every message costs one JSON parse.
-    """
-    keys = WEBLOG_KEYS
-    staged = (df.withColumn("_wl_v", F.try_parse_json(F.col(data)))
-                .withColumn("_wl_k", F.json_object_keys(F.col(data)))
-                .withColumn("_wl_r", _weblog_struct(F.col("_wl_v"))))
-    found = F.col("_wl_k")
-    present = F.coalesce(F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), found)) == 0, F.lit(False))
-    if not extra_keys_ok:
-        present = present & (F.size(found) == len(keys)) & (F.size(F.array_distinct(found)) == len(keys))
-    r = F.col("_wl_r")
-    ok = (present & r["lat"].isNotNull() & r["lng"].isNotNull() & r["event_ts"].isNotNull()
-          & r["http_response"].isNotNull() & r["num_bytes"].isNotNull())
-    return staged.withColumn(out, F.when(ok, r)).drop("_wl_v", "_wl_k", "_wl_r")
+    """Add ``out``, the struct of ``parse_weblog``, at the cost of one JSON parse per message."""
+    return df.withColumn(out, F.explode(_weblogs(F.col(data), extra_keys_ok)))
 
 
 def parse_reading(data: Column | str) -> Column:
@@ -103,40 +110,27 @@ def parse_reading(data: Column | str) -> Column:
     return F.when(ok, F.struct(F.get(fields, 0).alias("key"), raw.cast("double").alias("value")))
 
 
+def _reviews(data: Column) -> Column:
+    def record(v: Column) -> Column:
+        time = F.when(_vtype(v, "timestamp") != F.lit("BOOLEAN"), _vget(v, "timestamp", "bigint"))
+        return F.struct(_vget(v, "book_id", "string").alias("book_id"), json_number(v, "rating").alias("rating"),
+                        F.timestamp_seconds(time).alias("event_ts"), _vget(v, "review_text", "string").alias("review_text"))
+
+    return parsed_once(data, record, lambda r, keys: holds_keys(keys, REVIEW_KEYS) & r["rating"].between(0, 5) & r["event_ts"].isNotNull())
+
+
 def parse_review(data: Column | str) -> Column:
     """Review JSON → struct(book_id, rating, event_ts, review_text), or NULL when invalid.
 
     Valid: a JSON object with the six review keys, rating a number (numeric text too)
     within [0, 5], timestamp an integer, a number (fraction truncated) or integer text.
     """
-    data = col_(data)
-    v = F.try_parse_json(data)
-    rating = _vget(v, "rating", "double")
-    ts = _vget(v, "timestamp", "bigint")
-    ok = (has_keys(data, REVIEW_KEYS)
-          & rating.between(0, 5) & (_vtype(v, "rating") != F.lit("BOOLEAN"))
-          & ts.isNotNull() & (_vtype(v, "timestamp") != F.lit("BOOLEAN")))
-    return F.when(ok, F.struct(_vget(v, "book_id", "string").alias("book_id"),
-                               rating.alias("rating"),
-                               F.timestamp_seconds(ts).alias("event_ts"),
-                               _vget(v, "review_text", "string").alias("review_text")))
+    return F.get(_reviews(col_(data)), 0)
 
 
 def with_review(df: DataFrame, data: str = "data", out: str = "review") -> DataFrame:
-    """Add ``out``, the parsed review struct (NULL when invalid), parsing the JSON once."""
-    staged = df.withColumn("_rv_v", F.try_parse_json(F.col(data)))
-    v = F.col("_rv_v")
-    staged = staged.withColumn("_rv_r", F.struct(
-        _vget(v, "book_id", "string").alias("book_id"), _vget(v, "rating", "double").alias("rating"),
-        _vget(v, "timestamp", "bigint").alias("_ts"), _vget(v, "review_text", "string").alias("review_text"),
-        _vtype(v, "rating").alias("_rt"), _vtype(v, "timestamp").alias("_tt")))
-    r = F.col("_rv_r")
-    ok = (has_keys(F.col(data), REVIEW_KEYS) & r["rating"].between(0, 5) & (r["_rt"] != F.lit("BOOLEAN"))
-          & r["_ts"].isNotNull() & (r["_tt"] != F.lit("BOOLEAN")))
-    return staged.withColumn(out, F.when(ok, F.struct(r["book_id"].alias("book_id"), r["rating"].alias("rating"),
-                                                      F.timestamp_seconds(r["_ts"]).alias("event_ts"),
-                                                      r["review_text"].alias("review_text")))) \
-        .drop("_rv_v", "_rv_r")
+    """Add ``out``, the struct of ``parse_review``, at the cost of one JSON parse per message."""
+    return df.withColumn(out, F.explode(_reviews(F.col(data))))
 
 
 def review_text(data: Column | str) -> Column:

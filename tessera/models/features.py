@@ -18,7 +18,7 @@ def boundaries(low: float, high: float, n: int) -> list[float]:
 def band(c: Column | str, bounds: list[float]) -> Column:
     """Number of boundaries less than or equal to the value (0..n); NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return sum((F.when(col >= b, 1).otherwise(0) for b in bounds), F.lit(0)).cast("int") \
+    return sum(((col >= b).cast("int") for b in bounds), F.lit(0)).cast("int") \
         if bounds else F.lit(0)
 
 

@@ -6,6 +6,7 @@ the plan stays short and a lost executor recomputes one round, not the whole his
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from tessera.operators.windows import global_positions
 from tessera.session import cut_lineage
 
 
-def level_order(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_000) -> DataFrame:
+def level_order(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Depth and left-to-right position of every node reached from a root (NULL parent).
 
     Within a depth, nodes are ordered by their parent's position, then by id.
@@ -24,7 +25,7 @@ def level_order(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int =
     frontier = global_positions(edges.where(F.col("parent").isNull()).withColumn("depth", F.lit(0)), ["id"])
     frontier = cut_lineage(frontier)
     levels = [frontier]
-    for depth in range(1, max_depth + 1):
+    for depth in itertools.count(1):
         children = edges.alias("c").join(frontier.select(F.col("id").alias("pid"), F.col("position").alias("ppos")),
                                          F.col("c.parent") == F.col("pid"))
         children = global_positions(children.withColumn("depth", F.lit(depth)), ["ppos", "id"]) \

@@ -1,40 +1,19 @@
-"""Joins and lookups with size-checked broadcasts."""
+"""Joins and lookups.  Spark broadcasts a side when it has measured it to be small."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows for a side table that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      bound: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df``.
-
-    The proof counts ``bound`` when given (a source table at least as large as ``df``,
-    e.g. the raw table a deduplicated dimension comes from; a Parquet count reads only
-    file footers), else at most ``max_rows + 1`` rows of ``df`` itself.  A larger side is
-    left to a shuffled join, which adaptive execution may still turn into a broadcast
-    once it has measured the side.
-    """
-    probe = bound if bound is not None else df
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, value: str, out: str,
-           default: str | None = None, strict: bool = False,
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           default: str | None = None, strict: bool = False) -> DataFrame:
     """Add one column from a side table without ever multiplying rows.
 
     The side table is reduced to one row per key first.  Unmatched rows get ``default``;
     with ``strict`` an unmatched row fails the job instead.
     """
     side = dim.select(F.col(dim_key).alias("_lk"), F.col(value).alias("_lv")).dropDuplicates(["_lk"])
-    joined = df.join(bounded_broadcast(side, max_rows), df[key] == F.col("_lk"), "left")
+    joined = df.join(side, df[key] == F.col("_lk"), "left")
     matched = F.col("_lk").isNotNull()
     if strict:
         val = F.when(matched, F.col("_lv")).otherwise(
@@ -46,14 +25,14 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, value: str, ou
 
 
 def denormalize(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str,
-                columns: list[str], max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+                columns: list[str]) -> DataFrame:
     """Left-join ``columns`` of a one-row-per-key dimension onto every fact row.
 
     Unmatched facts are kept with NULLs; a matched dimension value is taken as stored,
-    even when NULL.  The dimension is broadcast only when its size is proven small.
+    even when NULL.
     """
     side = dim.select(F.col(dim_key).alias("_dk"), *[F.col(c).alias(f"_d_{c}") for c in columns])
-    joined = fact.join(bounded_broadcast(side, max_rows, bound), fact_key == F.col("_dk"), "left")
+    joined = fact.join(side, fact_key == F.col("_dk"), "left")
     for c in columns:
         joined = joined.withColumn(c, F.col(f"_d_{c}"))
     return joined.drop("_dk", *[f"_d_{c}" for c in columns])

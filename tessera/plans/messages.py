@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tessera.functions.messages import parse_reading, review_text, with_review, with_weblog
 from tessera.functions.text import char_signature, words
 from tessera.operators.dedup import first_per_key
-from tessera.operators.relational import bounded_broadcast
 from tessera.operators.validate import require_keys_rule, split_valid
 from tessera.operators.windows import neighbours
 from tessera.session import Tables, workspace
@@ -86,9 +85,9 @@ def hourly_ratings(reviews: DataFrame, products: DataFrame, categories: DataFram
     agg = valid.groupBy("book_id", w.start.alias("window_start")) \
         .agg(F.round(F.avg("rating"), 2).alias("avg_rating"), F.count(F.lit(1)).alias("review_count"))
     cats = products.select("product_id", "category_id") \
-        .join(F.broadcast(categories.select("category_id", "category_name")), "category_id") \
+        .join(categories.select("category_id", "category_name"), "category_id") \
         .select(F.col("product_id").alias("_pid"), "category_name")
-    out = agg.join(bounded_broadcast(cats), agg["book_id"].try_cast("bigint") == F.col("_pid"), "left")
+    out = agg.join(cats, agg["book_id"].try_cast("bigint") == F.col("_pid"), "left")
     return out.select("book_id", "window_start", F.coalesce("category_name", F.lit("Unknown")).alias("category"),
                       "avg_rating", "review_count")
 
@@ -248,3 +247,29 @@ n AS (SELECT key, publish_time, lag(publish_time) OVER (PARTITION BY key ORDER B
 SELECT key, gap_start, publish_time AS gap_end, epoch_us(publish_time) / 1e6 - epoch_us(gap_start) / 1e6 AS gap_seconds
 FROM n WHERE gap_start IS NOT NULL AND epoch_us(publish_time) / 1e6 - epoch_us(gap_start) / 1e6 > 1800
 """
+
+
+def weblog_user_visits(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's requests grouped into visits that end when no request follows within ``gap``.
+
+    Of redelivered messages the first counts.  A session window is half open, so one more
+    microsecond lets a request after exactly ``gap`` still belong to the visit.
+    """
+    first = Tables(spark, data_dir)("hit_messages").groupBy("message_id") \
+        .agg(F.min(F.struct("publish_time", "data")).alias("m")).select("m.data")
+    log = with_weblog(first).select("log.*").where(F.col("user_id").isNotNull())
+    return log.groupBy("user_id", F.session_window("event_ts", f"{gap} 1 microsecond")).agg(
+        F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end"), F.count(F.lit(1)).alias("hits"),
+        F.sum("num_bytes").alias("total_bytes")).drop("session_window")
+
+
+WEBLOG_USER_VISITS_SQL = f"""
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY publish_time, data) AS rn
+                          FROM hit_messages) WHERE rn = 1 AND {WEBLOG_PARSES_SQL}),
+r AS (SELECT data ->> '$.user_id' AS user_id, TRY_CAST(data ->> '$.timestamp' AS TIMESTAMPTZ) AS ts,
+             CAST(data ->> '$.num_bytes' AS BIGINT) AS bytes FROM f WHERE data ->> '$.user_id' IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts FROM r),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS hits, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM v GROUP BY user_id, visit
+"""

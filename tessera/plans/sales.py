@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import any_per_key, latest_per_key
-from tessera.operators.relational import bounded_broadcast, denormalize
+from tessera.operators.relational import denormalize
 from tessera.operators.windows import id_gaps
 from tessera.plans.common import (amount, current_shoppers, first_shoppers, order_date,
                                   with_customer_number)
@@ -39,8 +39,8 @@ def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 2) ->
              .groupBy("product_id").agg(F.round(F.sum(amount()), 2).alias("total_sales")))
     products = t("products").select("product_id", "product_name", "category_id")
     categories = t("categories").select("category_id", "category_name")
-    joined = (sales.join(bounded_broadcast(products), "product_id")
-                   .join(bounded_broadcast(categories), "category_id"))
+    joined = (sales.join(products, "product_id")
+                   .join(categories, "category_id"))
     w = Window.partitionBy("category_id").orderBy(F.col("total_sales").desc(), F.col("product_id"))
     return (joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
                   .select("category_name", "product_id", "product_name", "total_sales"))
@@ -86,7 +86,7 @@ def sales_by_product_type(spark: SparkSession, data_dir: str, year: int = 2024)
     per_product = (t("order_lines").where((F.col("order_ts") >= F.lit(start)) & (F.col("order_ts") < F.lit(end)))
                    .groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")))
     products = t("products").select("product_id", "product_type", "list_price")
-    return (per_product.join(bounded_broadcast(products), "product_id")
+    return (per_product.join(products, "product_id")
             .groupBy("product_type")
             .agg(F.sum(F.col("list_price") * F.col("_n")).alias("total_list_price"),
                  F.sum("_n").cast("long").alias("sales_count"))
@@ -136,7 +136,7 @@ def order_mart_denormalize(spark: SparkSession, data_dir: str, out_dir: str | No
     shoppers = t("shoppers")
     dim = with_customer_number(current_shoppers(shoppers)).where(F.col("customer_number").isNotNull())
     lines = t("order_lines").select(*MART_COLUMNS)
-    mart = denormalize(lines, dim, lines["customer_id"], "customer_number", CUSTOMER_ATTRS, bound=shoppers)
+    mart = denormalize(lines, dim, lines["customer_id"], "customer_number", CUSTOMER_ATTRS)
     target = f"{_out(spark, out_dir, 'order_mart_denormalize')}/order_mart"
     write_table(mart, target, "truncate")
     return spark.read.parquet(target)
@@ -167,9 +167,9 @@ def clean_order_mart(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .select(F.col("customer_number").alias("customer_id"), F.upper(F.trim("country")).alias("country"))
     products = t("products").select("product_id", "product_name", "category_id")
     categories = t("categories").select("category_id", "category_name")
-    products = products.join(F.broadcast(categories), "category_id", "left").drop("category_id")
+    products = products.join(categories, "category_id", "left").drop("category_id")
     mart = (lines.join(customers, "customer_id", "left")
-                 .join(bounded_broadcast(products), "product_id", "left")
+                 .join(products, "product_id", "left")
                  .select("order_id", "line_number", order_date().alias("order_date"), "customer_id", "country",
                          "product_id", "product_name", "category_name", "quantity", "unit_price",
                          amount().alias("amount"))
@@ -239,7 +239,7 @@ def type_filtered_sales(spark: SparkSession, data_dir: str, min_value: float = 1
     per_product = (t("order_lines").where(F.col("unit_price") > min_value)
                    .groupBy("product_id").agg(F.sum("unit_price").alias("_s"), F.count(F.lit(1)).alias("_n")))
     products = t("products").select("product_id", "product_type")
-    result = (per_product.join(bounded_broadcast(products), "product_id").groupBy("product_type")
+    result = (per_product.join(products, "product_id").groupBy("product_type")
               .agg(F.sum("_s").alias("total_unit_price"), F.sum("_n").cast("long").alias("line_count")))
     write_csv(result, f"{_out(spark, out_dir, 'type_filtered_sales')}/type_sales_csv")
     return result
@@ -293,7 +293,7 @@ def customer_category_totals(spark: SparkSession, data_dir: str, min_total: floa
     per_product = (t("order_lines").groupBy("customer_id", "product_id")
                    .agg(F.sum(amount()).alias("_s"), F.count(amount()).alias("_c")))
     products = t("products").select("product_id", "category_id")
-    out = (per_product.join(bounded_broadcast(products), "product_id", "left")
+    out = (per_product.join(products, "product_id", "left")
            .groupBy("customer_id", "category_id")
            .agg(F.sum("_s").alias("total_amount"), F.sum("_c").cast("long").alias("line_count")))
     return (out.where(F.col("total_amount") > min_total)
@@ -518,3 +518,34 @@ SELECT (SELECT sum(ot) FROM o) AS total_sales, (SELECT avg(ot) FROM o) AS avg_or
                                'total_revenue': total_revenue}} ORDER BY total_revenue DESC, product_id), [])
         FROM p) AS top_products
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of products the orders that hold both, and the lift over chance.
+
+    ``lift`` is orders_together × all orders / (orders_a × orders_b).  An order is reduced to
+    its set of products first, so repeated and corrected lines count once and pairs are
+    formed within one order only.
+    """
+    baskets = Tables(spark, data_dir)("order_lines").groupBy("order_id") \
+        .agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
+    single = baskets.select(F.explode("basket").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = baskets.select(F.posexplode("basket").alias("at", "product_a"), "basket") \
+        .select("product_a", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("product_b")) \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    total = baskets.agg(F.count(F.lit(1)).alias("n"))
+    return pairs.join(single.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a")), "product_a") \
+        .join(single.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b")), "product_b").crossJoin(total) \
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, s.n AS orders_a, t.n AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM order_lines)::DOUBLE / (s.n * t.n) AS lift
+FROM p JOIN s ON s.product_id = product_a JOIN s t ON t.product_id = product_b
+"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import endless_chains, level_order
-from tessera.operators.relational import bounded_broadcast
 from tessera.operators.windows import rank_desc_by_levels
 from tessera.session import Tables
 
@@ -21,7 +20,7 @@ def department_salary_summary(spark: SparkSession, data_dir: str, min_avg: float
     """Mean and maximum salary per department name above ``min_avg``, highest mean first."""
     t = Tables(spark, data_dir)
     deps = t("departments").select("department_id", "department_name")
-    return (t("employees").join(bounded_broadcast(deps), "department_id")
+    return (t("employees").join(deps, "department_id")
             .groupBy("department_name")
             .agg(F.avg("salary").cast("double").alias("avg_salary"), F.max("salary").alias("max_salary"),
                  F.count(F.lit(1)).alias("employee_count"))

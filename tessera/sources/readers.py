@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +15,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there.  Any other error is raised."""
+    try:
+        return spark.read.option("mergeSchema", merge_schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True, sep: str = ",", infer: bool = False) -> DataFrame:
     """CSV with a declared schema (the default for production loads), all strings, or inferred."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.readers import read_if_present
+
 
 class SchemaChangeRefused(ValueError):
     """An append would change the type of an existing column."""
@@ -26,13 +28,9 @@ def write_table(df: DataFrame, path: str, disposition: str = "append",
     """
     spark = df.sparkSession
     if disposition == "if_empty":
-        try:
-            existing = spark.read.parquet(path)
-            if not existing.isEmpty():
-                raise ValueError(f"table at {path} is not empty")
-        except Exception as exc:  # a missing table is fine
-            if "not empty" in str(exc):
-                raise
+        existing = read_if_present(spark, path)
+        if existing is not None and not existing.isEmpty():
+            raise ValueError(f"table at {path} is not empty")
         mode = "overwrite"
     elif disposition == "truncate":
         mode = "overwrite"
@@ -46,13 +44,9 @@ def append_evolving(df: DataFrame, path: str) -> None:
 
     Earlier files keep their schema; readers merge schemas and see NULL in new columns.
     """
-    spark = df.sparkSession
-    try:
-        current = spark.read.option("mergeSchema", True).parquet(path).schema
-    except Exception:
-        current = None
+    current = read_if_present(df.sparkSession, path, merge_schema=True)
     if current is not None:
-        have = {f.name: f.dataType for f in current.fields}
+        have = {f.name: f.dataType for f in current.schema.fields}
         for f in df.schema.fields:
             if f.name in have and have[f.name] != f.dataType:
                 raise SchemaChangeRefused(
