@@ -55,9 +55,11 @@ def kmeans_costs(points: DataFrame, ks=range(1, 10), seed: int = 3, max_iter: in
     """Within-cluster sum of squared distances for each k.
 
     k = 1 is exact: Σ‖x‖² − ‖Σx‖²/n, from one aggregate.  k > 1 uses MLlib k-means
-    with random initial centres drawn from the points.
+    with random initial centres drawn from the distinct points, each weighted by its
+    number of rows, so the cost is 0 once every distinct point can be a centre.
     """
-    vec = points.select(array_to_vector("v").alias("features")).cache()
+    vec = points.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("rows")) \
+        .select(array_to_vector("v").alias("features"), "rows").cache()
     dims = points.select(F.size("v")).first()[0]
     stats = points.agg(F.count(F.lit(1)).alias("n"),
                        F.sum(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)).alias("sq"),
@@ -69,7 +71,7 @@ def kmeans_costs(points: DataFrame, ks=range(1, 10), seed: int = 3, max_iter: in
             total = sum(stats[f"s{i}"] ** 2 for i in range(dims))
             costs.append((1, float(stats["sq"] - total / n) if n else 0.0))
         else:
-            model = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed).fit(vec)
+            model = KMeans(k=k, initMode="random", weightCol="rows", maxIter=max_iter, seed=seed).fit(vec)
             costs.append((k, float(model.summary.trainingCost)))
     vec.unpersist()
     return costs

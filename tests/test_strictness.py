@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.messages import with_weblog
+from tessera.models.documents import kmeans_costs
 from tessera.models.features import band
 from tessera.operators.graph import level_order
 from tessera.plans.ingest import parse_sales, read_ledger
@@ -41,6 +42,12 @@ def test_missing_coordinate_has_no_band(spark):
     assert [r.b for r in out] == [None, 2]
 
 
+def test_clusters_cost_nothing_once_every_point_is_a_centre(spark):
+    rows = [([0.0, 1.0],)] * 30 + [([4.0, 4.0],)] * 20 + [([9.0, 0.0],)] * 2
+    costs = dict(kmeans_costs(spark.createDataFrame(rows, "v array<double>"), ks=(1, 2, 3, 5)))
+    assert costs[1] > costs[2] > 0 and abs(costs[3]) < 1e-6 and abs(costs[5]) < 1e-6
+
+
 def test_deep_trees_are_walked_to_the_end(spark):
     nodes = spark.createDataFrame([(i, i - 1 if i else None) for i in range(12)], "id int, parent int")
     assert [r.depth for r in level_order(nodes, "id", "parent").orderBy("id").collect()] == list(range(12))
