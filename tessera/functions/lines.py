@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import full_match, lenient_date
-from tessera.operators.validate import Rule, split_valid
+from tessera.functions.text import col_, full_match, lenient_date, strict_date
 
 
 def split_lines(df: DataFrame, names: list[str], line: str = "value") -> DataFrame:
@@ -27,9 +26,8 @@ def parse_csv_lines(df: DataFrame, schema: str, year_field: int | None = None, l
     st = StructType.fromDDL(schema)
     as_text = ", ".join(f"`{f.name}` {'string' if isinstance(f.dataType, DateType) else f.dataType.simpleString()}"
                         for f in st.fields)
-    year = F.split(F.col(line), ",").getItem(year_field).try_cast("int")
-    parsed = df.select(F.from_csv(F.col(line), as_text, {"escape": '"'}).alias("r"), year.alias("_year")) \
-        .select("r.*", "_year")
+    parsed = df.select(F.from_csv(F.col(line), as_text, {"escape": '"'}).alias("r")).select("r.*")
+    parsed = parsed.withColumn("_year", F.col(st.fields[year_field].name).try_cast("int"))
     for f in st.fields:
         if isinstance(f.dataType, DateType):
             parsed = parsed.withColumn(f.name, F.make_date(F.col("_year"), F.lit(1), F.lit(1)))
@@ -53,38 +51,35 @@ def _int32(c: Column) -> Column:
     return full_match(c, r"[+-]?[0-9]+") & c.try_cast("int").isNotNull()
 
 
-def validate_person_lines(df: DataFrame, line: str = "value") -> tuple[DataFrame, DataFrame]:
-    """``id,name,age`` lines → (typed valid rows, rejected (error_message, data)).
+def person_fields(line: Column | str) -> Column:
+    """The fields of an ``id,name,age`` line; empty ones at the end do not count."""
+    return F.split(F.regexp_replace(col_(line), r",+\z", ""), ",", -1)
 
-    Trailing empty fields are dropped first.  A line of the wrong width is rejected raw.
-    Otherwise the first type error (int32 id, non-empty name, int32 age) is reported, plus
-    a name-format error when the name is not letters and spaces.
+
+def person_faults(line: Column | str) -> Column:
+    """Everything wrong with an ``id,name,age`` line, an empty array if it is valid.
+
+    A line of another width is its own only fault.  Otherwise the first wrong type (id and
+    age are 32-bit integers, a name is not empty) and a name of other characters than
+    letters and spaces are reported.
     """
-    f = F.split(F.regexp_replace(F.col(line), r",+\z", ""), ",", -1)
-    rows = df.select(F.col(line).alias("data"), f.alias("_f"))
-    wrong = rows.where(F.size("_f") != 3).select(F.lit("Invalid number of fields").alias("error_message"), "data")
-    three = rows.where(F.size("_f") == 3).select("data", F.get("_f", 0).alias("id"), F.get("_f", 1).alias("name"),
-                                                 F.get("_f", 2).alias("age"))
-    type_error = (F.when(~_int32(F.col("id")), F.concat(F.lit("Invalid data type for id: "), F.col("id")))
-                  .when(F.col("name") == "", F.concat(F.lit("Invalid data type for name: "), F.col("name")))
-                  .when(~_int32(F.col("age")), F.concat(F.lit("Invalid data type for age: "), F.col("age"))))
-    rules = [Rule("type", type_error.isNotNull(), type_error),
-             Rule("name", ~full_match(F.col("name"), r"[a-zA-Z ]+"),
-                  F.concat(F.lit("Invalid name format: "), F.col("name")))]
-    valid, rejected = split_valid(three, rules)
-    typed = valid.select(F.col("id").cast("int"), "name", F.col("age").cast("int"))
-    return typed, rejected.select("error_message", "data").unionByName(wrong)
-
-
-def validated_mean(df: DataFrame, start: str, end: str, line: str = "value") -> DataFrame:
-    """Mean value per name of ``date,name,value`` lines strictly between two dates.
-
-    Lines need three fields, a strict ``yyyy-MM-dd`` date, a non-empty name and a numeric value.
+    line = F.coalesce(col_(line), F.lit(""))
+    fields = person_fields(line)
+    key, name, age = (F.get(fields, i) for i in range(3))
+    wrong_type = (F.when(~_int32(key), F.concat(F.lit("Invalid data type for id: "), key))
+                  .when(name == "", "Invalid data type for name: ")
+                  .when(~_int32(age), F.concat(F.lit("Invalid data type for age: "), age)))
+    wrong_name = F.when(~full_match(name, "[a-zA-Z ]+"), F.concat(F.lit("Invalid name format: "), name))
+    return F.when(F.size(fields) != 3, F.array(line)).otherwise(F.array_compact(F.array(wrong_type, wrong_name)))
+
+
+def mean_between(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Mean ``value`` per ``name`` of text ``rows(date, name, value)`` strictly between two dates.
+
+    Rows need a real ``yyyy-MM-dd`` date, a name that is not empty and a finite number.
     """
-    from tessera.functions.text import strict_date
-    f = F.split(F.col(line), ",", -1)
-    d, n, v = strict_date(F.get(f, 0)), F.trim(F.get(f, 1)), F.trim(F.get(f, 2)).try_cast("double")
-    rows = df.where((F.size(f) == 3) & d.isNotNull() & (n != "") & v.isNotNull()) \
-        .select(d.alias("date"), n.alias("name"), v.alias("value"))
-    return rows.where((F.col("date") > F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))) \
-        .groupBy("name").agg(F.avg("value").alias("mean_value"))
+    number = F.when(full_match(F.trim("value"), r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"),
+                    F.trim("value").try_cast("double"))
+    day = strict_date("date")
+    return rows.where((day > F.lit(start).cast("date")) & (day < F.lit(end).cast("date")) & (F.col("name") != "")
+                      & number.isNotNull()).groupBy("name").agg(F.avg(number).alias("average_value"))

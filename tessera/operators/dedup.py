@@ -9,7 +9,7 @@ the comparison (fully equal rows are interchangeable).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,16 @@ def latest_per_key(df: DataFrame, keys: list[str | Column], order: list[Column])
     return _pick(df, keys, order, F.max)
 
 
+def latest_of_few(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One row per key: the greatest by ``order``, for keys that seldom repeat.
+
+    Rows are shuffled and sorted once.  ``latest_per_key`` is better where a key has many
+    versions, because it drops most of them before the shuffle.
+    """
+    newest = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn("_version", F.row_number().over(newest)).where("_version = 1").drop("_version")
+
+
 def first_per_key(df: DataFrame, keys: list[str | Column], order: list[Column]) -> DataFrame:
     """One row per key: the smallest by ``order`` (NULL sorts first).  Source columns kept."""
     return _pick(df, keys, order, F.min)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import full_match
 from tessera.session import Tables, workspace
+from tessera.sources.readers import read_if_present
 from tessera.sources.sinks import write_table
 
 
@@ -39,6 +40,57 @@ def delivery_status_tracking(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(target)
 
 
+OUTCOMES = "event_id bigint, event_ts timestamp, source_file string, outcome string, error_message string"
+
+
+def load_announced(notices: DataFrame, delivered: DataFrame, out: str) -> DataFrame:
+    """Load each announced file once, at its first successful notice; return the loaded rows.
+
+    ``notices(event_id, event_ts, source_file, status, error_message)`` may repeat and may
+    have been handled before.  ``delivered`` holds the files' rows with their
+    ``source_file``.  ``<out>/outcomes`` keeps one row per notice: ``loaded``, ``failed``
+    with its message, or ``duplicate`` once the file was in.  Rows are written before
+    outcomes, in one folder per file, so a run that stopped in between overwrites them.
+    """
+    spark = notices.sparkSession
+    handled = read_if_present(spark, f"{out}/outcomes")
+    handled = spark.createDataFrame([], OUTCOMES) if handled is None else handled
+    order = F.struct("event_ts", "event_id")
+    new = notices.join(handled.select("event_id"), "event_id", "left_anti")
+    loaded = handled.where("outcome = 'loaded'").select("source_file", F.lit(True).alias("earlier"))
+    first = new.where("status = 'success'").join(loaded, "source_file", "left_anti") \
+        .groupBy("source_file").agg(F.min(order).alias("first"))
+
+    rows = delivered.join(first, "source_file").select(
+        *delivered.columns, F.col("first.event_id").alias("event_id"), F.col("first.event_ts").alias("loaded_at"),
+        F.col("source_file").alias("file"))
+    rows.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("file").parquet(f"{out}/rows")
+
+    outcome = F.when(F.col("earlier") | (order > F.col("first")), "duplicate") \
+        .when(order == F.col("first"), "loaded").otherwise("failed")
+    new.join(first, "source_file", "left").join(loaded, "source_file", "left").select(
+        "event_id", "event_ts", "source_file", outcome.alias("outcome"), "error_message") \
+        .write.mode("append").parquet(f"{out}/outcomes")
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows").drop("file")
+
+
+SHOPPER_NOTICE = r"landing/shoppers/shoppers_([0-9]{8})_"
+
+
+def notice_gated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of the shopper files that landing notices announced, each file loaded once.
+
+    A notice names its file by feed and day.  Files already loaded are skipped, failed
+    ones are tried again at their next notice.
+    """
+    t = Tables(spark, data_dir)
+    day = F.regexp_extract("file_name", f"^{SHOPPER_NOTICE}", 1)
+    notices = t("file_events").where((F.col("event_type") == "finalize") & (day != "")).select(
+        "event_id", "event_ts", F.concat(F.lit("shoppers_"), day, F.lit(".csv")).alias("source_file"), "status", "error_message")
+    return load_announced(notices, t("shoppers"), out_dir or workspace(spark, "notice_gated_load"))
+
+
 MONTHLY_ARCHIVE = r"landing/flights/[0-9]{4}(0[1-9]|1[0-2])\.zip"
 
 
@@ -120,3 +172,10 @@ SELECT feed, file_name AS latest_file, event_ts,
             THEN 'bad file name' END AS error
 FROM n
 """
+
+NOTICE_GATED_LOAD_SQL = f"""
+WITH n AS (SELECT 'shoppers_' || regexp_extract(file_name, '^{SHOPPER_NOTICE}', 1) || '.csv' AS source_file, event_id, event_ts
+           FROM file_events WHERE event_type = 'finalize' AND status = 'success' AND regexp_matches(file_name, '^{SHOPPER_NOTICE}')),
+f AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY event_ts, event_id) = 1)
+SELECT s.*, f.event_id, f.event_ts AS loaded_at FROM shoppers s JOIN f USING (source_file)
+"""

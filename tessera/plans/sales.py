@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.dedup import any_per_key, latest_per_key
+from tessera.operators.dedup import any_per_key, latest_of_few
 from tessera.operators.relational import denormalize
-from tessera.operators.windows import id_gaps
+from tessera.operators.windows import global_positions, id_gaps
 from tessera.plans.common import (amount, current_shoppers, first_shoppers, order_date,
                                   with_customer_number)
 from tessera.session import Tables, workspace
@@ -103,7 +103,7 @@ def channel_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_order_lines(lines: DataFrame) -> DataFrame:
     """The latest received version of every (order_id, line_number)."""
-    return latest_per_key(lines, ["order_id", "line_number"], [F.col("ingested_at")])
+    return latest_of_few(lines, ["order_id", "line_number"], "ingested_at")
 
 
 def order_line_latest_version(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,18 +186,18 @@ def skewed_union_regroup(spark: SparkSession, data_dir: str, hot_customer: int =
                          hot_cap: int = 1_000_000, rest_cap: int = 1_000) -> DataFrame:
     """Union of two capped branches (the dominant account and everyone else), regrouped.
 
-    The regroup uses a rebalance hint on the customer key: adaptive execution splits the
-    dominant customer's partition instead of sending it to one task.
+    Rows are numbered across partitions to apply the caps, and the regroup uses a rebalance
+    hint on the customer key: no task holds a whole branch or the whole dominant account.
     """
     t = Tables(spark, data_dir)
     cols = ["order_id", "line_number", "customer_id", "product_id", "quantity", "unit_price", "ingested_at"]
     lines = t("order_lines").select(*cols)
     order = ["order_id", "line_number", "ingested_at"]
-    hot = lines.where(F.col("customer_id") == hot_customer).orderBy(*order).limit(hot_cap) \
+    hot = global_positions(lines.where(F.col("customer_id") == hot_customer), order).where(F.col("position") <= hot_cap) \
         .withColumn("branch", F.lit("hot"))
     rest = lines.where(F.col("customer_id") != hot_customer).orderBy(*order).limit(rest_cap) \
         .withColumn("branch", F.lit("rest"))
-    both = hot.unionByName(rest).hint("rebalance", "customer_id")
+    both = hot.drop("position").unionByName(rest).hint("rebalance", "customer_id")
     return both.select("branch", *[c for c in cols])
 
 
@@ -255,21 +255,21 @@ def purchase_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None
     countries = with_customer_number(current_shoppers(t("shoppers"))) \
         .where(F.col("customer_number").isNotNull()) \
         .select(F.col("customer_number").alias("customer_id"), F.upper(F.trim("country")).alias("country"))
-    buys = t("order_lines").select("customer_id", amount().alias("amount")).where(F.col("amount") > 0)
-    # One input feeds three sinks: keep it for the three writes instead of re-reading it.
-    buys = buys.join(countries, "customer_id", "left").persist()
-    write_parquet(buys.groupBy("customer_id").agg(F.sum("amount").alias("total_amount")),
-                  f"{out}/spend_per_customer", "overwrite")
-    write_parquet(buys.groupBy("country").agg(F.count(F.lit(1)).alias("purchase_count")),
+    spend = t("order_lines").select("customer_id", amount().alias("amount")).where(F.col("amount") > 0) \
+        .groupBy("customer_id").agg(F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("purchase_count"))
+    write_parquet(spend, f"{out}/spend_per_customer", "overwrite")
+    # One row per customer meets the shopper table, whatever the number of lines.
+    spend = spark.read.parquet(f"{out}/spend_per_customer").join(countries, "customer_id", "left")
+    write_parquet(spend.groupBy("country").agg(F.sum("purchase_count").alias("purchase_count")),
                   f"{out}/purchases_per_country", "overwrite")
-    metrics = buys.agg(F.sum("amount").alias("total_amount"), F.avg("amount").alias("mean_amount"),
-                       F.count(F.lit(1)).cast("double").alias("purchase_count"),
-                       F.count_distinct("customer_id").cast("double").alias("customer_count"),
-                       F.count_distinct("country").cast("double").alias("country_count"))
+    metrics = spend.agg(F.sum("total_amount").alias("total_amount"),
+                        (F.sum("total_amount") / F.sum("purchase_count")).alias("mean_amount"),
+                        F.coalesce(F.sum("purchase_count"), F.lit(0)).cast("double").alias("purchase_count"),
+                        F.count("customer_id").cast("double").alias("customer_count"),
+                        F.count_distinct("country").cast("double").alias("country_count"))
     metrics = metrics.unpivot([], ["total_amount", "mean_amount", "purchase_count", "customer_count",
                                    "country_count"], "metric", "value")
     write_parquet(metrics, f"{out}/metrics", "overwrite")
-    buys.unpersist()
     return spark.read.parquet(f"{out}/metrics")
 
 

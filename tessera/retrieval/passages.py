@@ -19,10 +19,10 @@ def chunk_documents(df: DataFrame, text: str = "text", size: int = 1000, overlap
     step = size - overlap
     length = F.length(F.col(text))
     count = F.greatest(F.lit(1), F.ceil((length - overlap) / F.lit(step)).cast("int"))
-    rows = df.where(F.col(text).isNotNull() & (length > 0)) \
-        .select(id_col, text, F.posexplode(F.sequence(F.lit(0), count - 1)).alias("chunk_index", "_i"))
-    return rows.select(id_col, F.col("chunk_index").cast("int"),
-                       F.expr(f"substring({text}, _i * {step} + 1, {size})").alias("passage"))
+    # Cut inside the row: exploding numbers first would copy the whole text into every passage's row.
+    passages = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substring(text, i * step + 1, F.lit(size)))
+    return df.where(F.col(text).isNotNull() & (length > 0)) \
+        .select(id_col, F.posexplode(passages).alias("chunk_index", "passage"))
 
 
 def passage_id(doc_id: str = "doc_id", chunk: str = "chunk_index") -> F.Column:

@@ -1,11 +1,10 @@
 """Exact and approximate top-k vector search without materialising query × corpus pairs.
 
-The query block is broadcast (its size is checked); each corpus partition scores its
-vectors against all queries with one NumPy matrix product and keeps only a partial
-top-k per query.  The final top-k per query is chosen from at most
-``partitions × k`` candidates.  For approximate search the corpus is clustered into
-cells with MLlib k-means and each corpus row is scored only against the queries that
-probe its cell.
+Queries are taken in blocks of bounded size.  A block is broadcast; every corpus partition
+scores its vectors against it with NumPy matrix products and carries one running top k per
+query, so the final choice is made among at most ``partitions × k`` candidates.  For
+approximate search the space is divided into k-means cells: every vector belongs to its
+nearest few, and is scored only against the queries that probe one of them.
 """
 
 from __future__ import annotations
@@ -17,103 +16,124 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATE_SCHEMA = "query_id long, vec_id long, score double"
-# Largest query block broadcast at once; larger query sets are searched block by block.
-MAX_QUERY_BLOCK = 10_000
+from tessera.session import workspace
 
+CANDIDATES = "query_id long, vec_id long, score double"
+NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
+# Queries that are broadcast at once.
+QUERY_BLOCK = 10_000
 
-def _partial_topk(query_ids: np.ndarray, query_bc, k: int, exclude_self: bool,
-                  query_cells: np.ndarray | None = None):
+
+class _Best:
+    """Running top k of one query: highest scores first, ties by smaller id, no id twice."""
+
+    def __init__(self, k: int):
+        self.k, self.ids, self.scores = k, np.empty(0, np.int64), np.empty(0)
+
+    def add(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        if len(self.ids) == self.k:
+            hopeful = scores >= self.scores[-1]
+        else:
+            hopeful = np.isfinite(scores)
+        if not hopeful.any():
+            return
+        ids, scores = ids[hopeful], scores[hopeful]
+        order = np.lexsort((ids, -scores))
+        ids, first = np.unique(np.concatenate([self.ids, ids[order]]), return_index=True)
+        scores = np.concatenate([self.scores, scores[order]])[first]
+        order = np.lexsort((ids, -scores))[:self.k]
+        self.ids, self.scores = ids[order], scores[order]
+
+
+def _partial_topk(query_ids: np.ndarray, vectors, k: int, exclude_self: bool, index: Cells | None):
     def run(batches):
-        query_mat = query_bc.value
+        queries = vectors.value
+        best = [_Best(k) for _ in query_ids]
+        probing = index.nearest(queries, index.probes) if index else None
         for pdf in batches:
             if pdf.empty:
                 continue
             ids = pdf["vec_id"].to_numpy()
-            mat = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            scores = mat @ query_mat.T  # rows: corpus, columns: queries
-            if exclude_self:
-                scores[ids[:, None] == query_ids[None, :]] = -np.inf
-            if query_cells is not None:
-                cells = pdf["cell"].to_numpy()
-                allowed = (query_cells[None, :, :] == cells[:, None, None]).any(axis=2)
-                scores[~allowed] = -np.inf
-            out = []
-            for j in range(len(query_ids)):
-                col = scores[:, j]
-                valid = np.isfinite(col)
-                if not valid.any():
+            corpus = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
+            if index:
+                members = index.nearest(corpus, index.copies)
+                blocks = [(np.nonzero(members[:, c])[0], np.nonzero(probing[:, c])[0]) for c in range(len(index.centres))]
+            else:
+                blocks = [(np.arange(len(ids)), np.arange(len(query_ids)))]
+            for rows, columns in blocks:
+                if not len(rows) or not len(columns):
                     continue
-                cand = np.nonzero(valid)[0]
-                order = np.lexsort((ids[cand], -col[cand]))[:k]
-                sel = cand[order]
-                out.append(pd.DataFrame({"query_id": query_ids[j], "vec_id": ids[sel], "score": col[sel]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                scores = queries[columns] @ corpus[rows].T
+                if exclude_self:
+                    scores[query_ids[columns][:, None] == ids[rows][None, :]] = -np.inf
+                for query, found in zip(columns, scores):
+                    best[query].add(ids[rows], found)
+        for query, top in zip(query_ids, best):
+            if len(top.ids):
+                yield pd.DataFrame({"query_id": query, "vec_id": top.ids, "score": top.scores})
     return run
 
 
-def _rank(candidates: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
-    return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select("query_id", F.col("rank").cast("int"), "vec_id", "score")
-
-
-def _query_blocks(queries: DataFrame):
-    """Yield the query set in driver-sized blocks of at most ``MAX_QUERY_BLOCK`` rows."""
-    n = queries.count()
-    blocks = max(1, -(-n // MAX_QUERY_BLOCK))
-    for b in range(blocks):
-        part = queries if blocks == 1 else queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == b)
-        rows = part.collect()
-        if rows:
-            sc = queries.sparkSession.sparkContext
-            yield (np.array([r["query_id"] for r in rows], dtype=np.int64),
-                   sc.broadcast(np.array([r["embedding"] for r in rows], dtype=np.float64)))
+def _search(queries: DataFrame, corpus: DataFrame, k: int, exclude_self: bool, index: Cells | None = None) -> DataFrame:
+    """Search block by block; a block's result is written before the next one is loaded."""
+    spark = queries.sparkSession
+    queries = queries.where(F.col("embedding").isNotNull()).select("query_id", "embedding")
+    corpus = corpus.where(F.col("embedding").isNotNull()).select("vec_id", "embedding")
+    out = workspace(spark, "vector_search")
+    spark.createDataFrame([], NEIGHBOURS).write.parquet(f"{out}/block=-1")
+    blocks = -(-queries.count() // QUERY_BLOCK)
+    by_score = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
+    for block in range(blocks):
+        rows = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).collect()
+        ids = np.array([r["query_id"] for r in rows], dtype=np.int64)
+        vectors = spark.sparkContext.broadcast(np.array([r["embedding"] for r in rows], dtype=np.float64))
+        found = corpus.mapInPandas(_partial_topk(ids, vectors, k, exclude_self, index), CANDIDATES)
+        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")) \
+            .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k) \
+            .select("query_id", "rank", "vec_id", "score").write.parquet(f"{out}/block={block}")
+        vectors.destroy()
+    return spark.read.schema(NEIGHBOURS).parquet(out).drop("block")
 
 
 def nearest_neighbors(queries: DataFrame, corpus: DataFrame, k: int = 5, exclude_self: bool = True) -> DataFrame:
-    """Exact top-``k`` corpus rows by dot product per query, ties by smaller vec_id.
+    """Exact top-``k`` corpus vectors by dot product per query, ties by smaller vec_id.
 
     ``queries``: (query_id, embedding); ``corpus``: (vec_id, embedding).  Rows without a
-    vector cannot be scored and take no part.
+    vector cannot be scored and take no part; a repeated vec_id is returned once.
     """
-    queries = queries.where(F.col("embedding").isNotNull())
-    corpus = corpus.where(F.col("embedding").isNotNull())
-    results = None
-    for qids, qbc in _query_blocks(queries.select("query_id", "embedding")):
-        cand = corpus.select("vec_id", "embedding").mapInPandas(
-            _partial_topk(qids, qbc, k, exclude_self), CANDIDATE_SCHEMA)
-        ranked = _rank(cand, k)
-        results = ranked if results is None else results.unionByName(ranked)
-    return results if results is not None else queries.sparkSession.createDataFrame(
-        [], "query_id long, rank int, vec_id long, score double")
+    return _search(queries, corpus, k, exclude_self)
 
 
-def build_cells(corpus: DataFrame, cells: int = 64, seed: int = 5):
-    """Cluster the corpus into ``cells`` with k-means; returns (model, corpus with ``cell``)."""
-    vecs = corpus.withColumn("features", array_to_vector(F.col("embedding").cast("array<double>")))
-    model = KMeans(k=cells, seed=seed, maxIter=50, featuresCol="features", predictionCol="cell").fit(vecs)
-    return model, model.transform(vecs).select("vec_id", "embedding", "cell")
+class Cells:
+    """A division of the vector space: centres, cells per stored vector, cells per query."""
+
+    def __init__(self, centres: np.ndarray, copies: int, probes: int):
+        self.centres, self.copies, self.probes = centres, min(copies, len(centres)), min(probes, len(centres))
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For every vector, which cells are its ``count`` nearest (vectors × cells, boolean)."""
+        distance = (self.centres ** 2).sum(axis=1)[None, :] - 2 * vectors @ self.centres.T
+        member = np.zeros(distance.shape, dtype=bool)
+        np.put_along_axis(member, np.argsort(distance, axis=1, kind="stable")[:, :count], True, axis=1)
+        return member
+
+
+def build_cells(corpus: DataFrame, cells: int = 64, copies: int = 8, probes: int = 4, seed: int = 5) -> Cells:
+    """Find the centres of ``cells`` clusters of the corpus with k-means."""
+    vectors = corpus.where(F.col("embedding").isNotNull()) \
+        .select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+    model = KMeans(k=cells, seed=seed, maxIter=50).fit(vectors)
+    return Cells(np.array(model.clusterCenters(), dtype=np.float64), copies, probes)
 
 
 def approx_neighbors(queries: DataFrame, corpus: DataFrame, k: int = 10, cells: int = 64, probes: int = 4,
-                     exclude_self: bool = True, seed: int = 5) -> DataFrame:
-    """Approximate top-``k``: only corpus cells among each query's ``probes`` nearest
-    centres are scored; returned scores are exact dot products."""
-    queries = queries.where(F.col("embedding").isNotNull())
-    model, assigned = build_cells(corpus.where(F.col("embedding").isNotNull()), cells, seed)
-    centres = np.array(model.clusterCenters(), dtype=np.float64)
-    results = None
-    for qids, qbc in _query_blocks(queries.select("query_id", "embedding")):
-        qmat = qbc.value
-        dist = ((qmat[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        probe = np.argsort(dist, axis=1)[:, :probes]
-        cand = assigned.mapInPandas(_partial_topk(qids, qbc, k, exclude_self, probe), CANDIDATE_SCHEMA)
-        ranked = _rank(cand, k)
-        results = ranked if results is None else results.unionByName(ranked)
-    return results if results is not None else queries.sparkSession.createDataFrame(
-        [], "query_id long, rank int, vec_id long, score double")
+                     copies: int = 8, exclude_self: bool = True, seed: int = 5) -> DataFrame:
+    """Approximate top-``k``: each query sees only the vectors in its ``probes`` nearest cells.
+
+    Every vector lies in its ``copies`` nearest cells; more copies or probes find more of
+    the true neighbours and score more vectors.  Returned scores are exact dot products.
+    """
+    return _search(queries, corpus, k, exclude_self, build_cells(corpus, cells, copies, probes, seed))
 
 
 def assemble_prompts(queries: DataFrame, neighbors: DataFrame, documents: DataFrame,
@@ -123,7 +143,9 @@ def assemble_prompts(queries: DataFrame, neighbors: DataFrame, documents: DataFr
     A neighbour without a document or with NULL text is skipped; a doc_id held by
     several documents contributes its smallest text.
     """
-    texts = documents.where(F.col("text").isNotNull()).groupBy("doc_id").agg(F.min("text").alias("text"))
+    found = neighbors.select(F.col("vec_id").alias("doc_id")).distinct()
+    texts = documents.where(F.col("text").isNotNull()).join(found, "doc_id", "left_semi") \
+        .groupBy("doc_id").agg(F.min("text").alias("text"))
     ctx = neighbors.join(texts, neighbors["vec_id"] == texts["doc_id"]) \
         .groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("_t"))
     data = F.coalesce(F.array_join(F.transform("_t", lambda x: x["text"]), "\n"), F.lit(""))

@@ -37,6 +37,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Quoted text exports whose files each start with a header line; ``schema`` holds text columns.
+
+    Quotes inside quoted fields are doubled and fields may hold line breaks.  Records with
+    another number of fields than ``schema`` are dropped; empty fields are NULL.
+    """
+    rows = (spark.read.schema(f"{schema}, _malformed string").option("columnNameOfCorruptRecord", "_malformed")
+            .option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return rows.where(F.col("_malformed").isNull()).drop("_malformed")
+
+
 def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """One row per text line (column ``value``), optionally with the file it came from."""
     df = spark.read.text(path)

@@ -4,8 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tessera.functions.lines import (parse_csv_lines, split_lines, to_entities, validate_person_lines,
-                                     validated_mean)
+from tessera.functions.lines import (mean_between, parse_csv_lines, person_faults, split_lines, to_entities)
 from tessera.operators.extend import apply_flat_map, apply_scalar, combine_per_key, compose, run_sql
 
 
@@ -47,6 +46,8 @@ def test_split_and_parse_lines(spark):
                              "state string, gender string, year date, name string, number int, created_date date",
                              year_field=2).first()
     assert parsed.year == dt.date(1923, 1, 1) and parsed.created_date == dt.date(1923, 1, 1) and parsed.number == 654
+    quoted = parse_csv_lines(spark.createDataFrame([('"Doe, Jo",1950',)], "value string"), "name string, born date", year_field=1)
+    assert tuple(quoted.first()) == ("Doe, Jo", dt.date(1950, 1, 1))
 
 
 def test_entities_take_second_token_as_last_name(spark):
@@ -55,19 +56,22 @@ def test_entities_take_second_token_as_last_name(spark):
     assert (r.first_name, r.last_name, r.start_year, r.date_of_birth) == ("John", "Quincy", 1825, dt.date(1767, 7, 11))
 
 
-def test_person_lines(spark):
-    df = spark.createDataFrame([("x,B0b,y",), ("1,Ann,30",), ("2,Bo",), ("3,Al,4,",)], "value string")
-    valid, rejected = validate_person_lines(df)
-    assert sorted(tuple(r) for r in valid.collect()) == [(1, "Ann", 30), (3, "Al", 4)]
-    errs = sorted(r.error_message for r in rejected.collect())
-    assert errs == ["Invalid data type for id: x", "Invalid name format: B0b", "Invalid number of fields"]
+def test_person_faults(spark):
+    cases = {"1,Ann,30": [], "3,Al,4,,": [], "2,Bo": ["2,Bo"], "": [""], "1,a,2,b": ["1,a,2,b"],
+             "x,B0b,y": ["Invalid data type for id: x", "Invalid name format: B0b"],
+             "1,,3": ["Invalid data type for name: ", "Invalid name format: "],
+             "9999999999,Ann,1": ["Invalid data type for id: 9999999999"], "1,Ann,3.5": ["Invalid data type for age: 3.5"]}
+    df = spark.createDataFrame([(c,) for c in cases], "value string")
+    assert {r.value: r.e for r in df.select("value", person_faults("value").alias("e")).collect()} == cases
 
 
-def test_validated_mean_open_range(spark):
-    df = spark.createDataFrame([("2024-01-01,a,1",), ("2024-01-02,a,3",), ("2024-01-03,a,5",), ("2024-1-2,a,9",),
-                                ("2024-01-02, ,2",), ("2024-01-02,b,x",), ("2024-01-02,b,4",)], "value string")
-    out = {r.name: r.mean_value for r in validated_mean(df, "2024-01-01", "2024-01-03").collect()}
-    assert out == {"a": 3.0, "b": 4.0}
+def test_mean_between_leaves_out_both_ends_and_invalid_rows(spark):
+    df = spark.createDataFrame([("2024-01-01", "a", "1"), ("2024-01-02", "a", "3"), ("2024-01-03", "a", "5"),
+                                ("2024-1-2", "a", "9"), ("2024-01-02", "", "2"), ("2024-01-02", "b", "x"),
+                                ("2024-01-02", "b", "4"), ("2024-01-02", " b", "1e1"), (None, None, None)],
+                               "date string, name string, value string")
+    out = {r.name: r.average_value for r in mean_between(df, "2024-01-01", "2024-01-03").collect()}
+    assert out == {"a": 3.0, "b": 4.0, " b": 10.0}
 
 
 def test_format_helpers(spark):
