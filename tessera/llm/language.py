@@ -16,6 +16,7 @@ from tessera.llm.words import slices
 FEATURES = 1 << 16
 NGRAMS = (2, 3, 4)
 _SLICE_BYTES = 1 << 20
+_PIECE = 1 << 15
 UNKNOWN = "und"
 
 
@@ -84,7 +85,10 @@ class CodeModel:
         """Log-odds of every bit for every text, summed over the whole text."""
         out = np.zeros((len(texts), self.code.shape[1]))
         for index, begins in features(texts):
-            out += np.add.reduceat(self.weights[index], begins, axis=0, dtype=np.float64)
+            for at in range(0, len(index), _PIECE):  # looked-up weights take far more room than the text
+                part = index[at:at + _PIECE]
+                first, end = np.searchsorted(begins, at, side="right") - 1, np.searchsorted(begins, at + len(part))
+                out[first:end] += np.add.reduceat(self.weights[part], np.maximum(begins[first:end] - at, 0), axis=0, dtype=np.float64)
         return out
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
