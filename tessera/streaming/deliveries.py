@@ -1,9 +1,9 @@
 """Streaming delivery-status tracker: a custom keyed state per landed file name.
 
 Spark has no built-in operator for "first success wins, later deliveries are duplicates,
-failures keep their message", so the rule runs in ``applyInPandasWithState``: each file
-name keeps (succeeded, first success, error, attempts, duplicate times) in the state
-store, and every micro-batch emits the updated status of the files it touched.
+failures keep their message", so the rule runs in ``applyInPandasWithState``.  The state
+store keeps each file's deliveries, since an event that arrives late can change which one
+came first, and every micro-batch emits the status of the files it touched.
 """
 
 from __future__ import annotations
@@ -20,31 +20,24 @@ from tessera.streaming.runner import latest_versions, message_stream, run, versi
 
 STATUS_SCHEMA = ("file_name string, success boolean, first_success_ts timestamp, error_message string, "
                  "duplication_attempts array<timestamp>, attempt_count bigint")
-STATE_SCHEMA = ("success boolean, first_success_ts timestamp, first_success_id long, error_message string, "
-                "attempts long, duplicates string")
+STATE_SCHEMA = "deliveries string"
 
 
 def _update(key, batches, state):
-    events = pd.concat(list(batches)).sort_values(["event_ts", "event_id"])
-    if state.exists:
-        success, first_ts, first_id, error, attempts, dups = state.get
-        dups = json.loads(dups)
-    else:
-        success, first_ts, first_id, error, attempts, dups = False, None, None, None, 0, []
-    for row in events.itertuples(index=False):
-        attempts += 1
-        ok = row.status == "success"
-        if success:
-            dups.append(pd.Timestamp(row.event_ts).isoformat())
-        elif ok:
-            success, first_ts, first_id = True, row.event_ts, row.event_id
-        else:
-            error = row.error_message
-    state.update((success, first_ts, first_id, error, attempts, json.dumps(dups)))
-    newest_first = sorted((pd.Timestamp(d) for d in dups), reverse=True)
-    yield pd.DataFrame({"file_name": [key[0]], "success": [success], "first_success_ts": [first_ts],
-                        "error_message": [error], "duplication_attempts": [newest_first],
-                        "attempt_count": [attempts]})
+    """Add new events to a file's deliveries (microseconds, id, success, error) and report its status."""
+    known = json.loads(state.get[0]) if state.exists else []
+    for events in batches:
+        for row in events.itertuples(index=False):
+            error = None if pd.isna(row.error_message) else row.error_message
+            known.append([int(pd.Timestamp(row.event_ts).as_unit("us").value // 1000), int(row.event_id), row.status == "success", error])
+    known.sort(key=lambda event: event[:2])
+    state.update((json.dumps(known),))
+    first = next((i for i, event in enumerate(known) if event[2]), len(known))
+    times = [pd.Timestamp(event[0], unit="us") for event in known]
+    yield pd.DataFrame({"file_name": [key[0]], "success": [first < len(known)],
+                        "first_success_ts": pd.Series(times[first:first + 1] or [pd.NaT], dtype="datetime64[us]"),
+                        "error_message": [known[first - 1][3] if first else None],
+                        "duplication_attempts": [times[first + 1:][::-1]], "attempt_count": [len(known)]})
 
 
 def delivery_status(events: DataFrame) -> DataFrame:

@@ -101,3 +101,31 @@ def test_dedup_table_counts_and_in_place_replace(spark, tmp_path):
     assert counts == {"processed_count": 2, "duplicate_count": 2}
     assert sorted((r.customer_key, r.city) for r in out.collect()) == [("7", "y"), ("8", "z")]
     assert out.columns == ["customer_key", *SHOPPER_COLUMNS]
+
+
+def test_announced_files_load_once_and_failures_are_retried(spark, tmp_path):
+    from tessera.plans.landing import load_announced
+    out = str(tmp_path / "out")
+    at = lambda minute: dt.datetime(2024, 3, 4, 0, minute, tzinfo=dt.timezone.utc)
+    delivered = spark.createDataFrame([("a.csv", 1), ("a.csv", 1), ("b.csv", 2)], "source_file string, x int")
+    notices = [(1, at(1), "a.csv", "failed", "full"), (2, at(2), "a.csv", "success", None), (3, at(3), "a.csv", "success", None),
+               (4, at(4), "b.csv", None, None), (5, at(5), "b.csv", "success", None)]
+    frame = lambda rows: spark.createDataFrame(rows, "event_id long, event_ts timestamp, source_file string, status string, error_message string")
+    for seen in (notices[:4], notices, notices):
+        rows = load_announced(frame(seen), delivered, out)
+    assert sorted((r.source_file, r.x, r.event_id) for r in rows.collect()) == [("a.csv", 1, 2), ("a.csv", 1, 2), ("b.csv", 2, 5)]
+    outcomes = {r.event_id: r.outcome for r in spark.read.parquet(f"{out}/outcomes").collect()}
+    assert outcomes == {1: "failed", 2: "loaded", 3: "duplicate", 4: "failed", 5: "loaded"}
+
+
+def test_a_batch_delivered_twice_changes_no_daily_sales(spark, tmp_path):
+    from tessera.plans.history import apply_order_batch, daily_sales
+    store = str(tmp_path / "store")
+    at = lambda day: dt.datetime(2024, 3, day, tzinfo=dt.timezone.utc)
+    schema = "order_id long, line_number int, quantity long, unit_price double, order_ts timestamp, ingested_at timestamp"
+    first = spark.createDataFrame([(1, 1, 2, 5.0, at(1), at(2)), (2, 1, 1, 3.0, at(1), at(2))], schema)
+    moved = spark.createDataFrame([(1, 1, 1, 5.0, at(3), at(4)), (2, 1, None, 3.0, at(1), at(4))], schema)
+    for number, batch in enumerate((first, moved, first, moved)):
+        apply_order_batch(batch, number, store)
+    apply_order_batch(moved, 3, store)
+    assert [tuple(r) for r in daily_sales(spark, store).collect()] == [(dt.date(2024, 3, 3), 1, 5.0, 5.0)]

@@ -72,6 +72,33 @@ def test_streamed_delivery_status_equals_batch_tracking(spark, sf, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_streamed_delivery_status_does_not_depend_on_arrival(spark, tmp_path):
+    from tessera.plans.landing import track_deliveries
+    from tessera.streaming.deliveries import delivery_status_stream
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    schema = "event_id long, event_ts timestamp, event_type string, file_name string, status string, error_message string"
+    arrivals = [[(5, t(5), "finalize", "a", "success", None), (2, t(2), "finalize", "b", "failed", "late")],
+                [(3, t(3), "finalize", "a", "failed", "full"), (1, t(1), "finalize", "b", None, None)],
+                [(4, t(4), "finalize", "a", "success", None), (6, t(6), "finalize", "a", "failed", "again")]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        streamed = delivery_status_stream(spark, src, out, glob="*.parquet")
+    expected = track_deliveries(spark.read.parquet(src)).select(*streamed.columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_person_messages_resume_without_loss_or_repeats(spark, tmp_path):
+    from tessera.streaming.people import load_person_messages
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for rows in ([("1,Ann,30",), ("x,Bo,4",)], [("1,Ann,30",), ("2",)]):
+        spark.createDataFrame(rows, "data string").coalesce(1).write.mode("append").parquet(src)
+        result = load_person_messages(spark, src, out)
+    found = sorted((r.message, list(r.errors)) for r in load_person_messages(spark, src, out).collect())
+    assert found == sorted((r.message, list(r.errors)) for r in result.collect()) == [
+        ("1,Ann,30", []), ("1,Ann,30", []), ("2", ["2"]), ("x,Bo,4", ["Invalid data type for id: x"])]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/people").select("id", "name", "age").collect()] == [(1, "Ann", 30)] * 2
+
+
 def _hit(second):
     # Made-up web-log payload for the test.
     stamp = (dt.datetime(2024, 3, 4, tzinfo=UTC) + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%SZ")
