@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import utf8
-from tessera.llm.tokens import TokenizerFile, encoder
+from tessera.llm.tokens import Encoder, TokenizerFile
 from tessera.llm.words import slices
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -109,7 +109,7 @@ def packed(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = 2048, end_
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, held = encoder(sent.value), []
+        own, held = Encoder(sent.value), []
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import staged, utf8
-from tessera.llm.tokens import TokenizerFile, encoder
+from tessera.llm.tokens import Encoder, TokenizerFile
 from tessera.llm.words import slices
 
 CACHE = "digest binary, tokenizer string, n_tokens long"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def read_cache(spark, path: str) -> DataFrame:
@@ -53,7 +53,7 @@ def token_counts(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str, lim
     sent = spark.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(sent.value)
+        own = Encoder(sent.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in slices(texts, map(len, texts), _SLICE_BYTES):

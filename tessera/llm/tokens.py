@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
-import sys
-import types
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 from tessera.llm.words import WordHasher
 
-_KNOWN_WORDS = 4_000_000
-_WORDS_A_CALL = 32
+_KNOWN_WORDS = 1_000_000
+_WORDS_A_TEXT = 32
+_TEXTS_A_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class TokenizerFile:
     """A tokenizer's file, read once where the job starts and sent to the tasks.
 
     ``words_apart`` states that the tokenizer drops white space and encodes what stands
-    between white space independently; then each word is encoded once per worker.
+    between white space independently; then a task encodes each word once.
     """
 
     kind: str
@@ -41,20 +41,30 @@ class TokenizerFile:
         return hashlib.sha256(self.data).hexdigest()
 
 
+@lru_cache(maxsize=1)
+def _loaded(kind: str, data: bytes):
+    """The library's tokenizer, loaded once in a worker process."""
+    if kind == ".model":
+        from sentencepiece import SentencePieceProcessor
+        return SentencePieceProcessor(model_proto=data)
+    from tokenizers import Tokenizer
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(data.decode())
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class Encoder:
-    """Encodes batches of UTF-8 texts, without begin, end or other added tokens."""
+    """Encodes batches of UTF-8 texts, without begin, end or other added tokens.
+
+    Words it has met are kept for the task that made it, ``_KNOWN_WORDS`` and a batch's
+    new ones at most, so a worker process does not grow with the tasks it has run.
+    """
 
     def __init__(self, file: TokenizerFile):
         self.words_apart = file.words_apart
-        if file.kind == ".json":
-            from tokenizers import Tokenizer
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self.tokenizer = Tokenizer.from_str(file.data.decode())
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-        else:
-            from sentencepiece import SentencePieceProcessor
-            self.tokenizer = SentencePieceProcessor(model_proto=file.data)
+        self.tokenizer = _loaded(file.kind, file.data)
         self.hasher = WordHasher()
         self._forget()
 
@@ -69,14 +79,16 @@ class Encoder:
         return self.tokenizer.encode(texts, num_threads=1)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Encode new words, several in a call; a token's offset tells whose it is."""
-        groups = [words[i:i + _WORDS_A_CALL] for i in range(0, len(words), _WORDS_A_CALL)]
+        """Encode new words, several in a text; a token's offset tells whose it is."""
+        groups = [words[i:i + _WORDS_A_TEXT] for i in range(0, len(words), _WORDS_A_TEXT)]
         ids, sizes = [], []
-        for group, e in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            ends = np.cumsum([len(w) + 1 for w in group])
-            starts = np.fromiter((o[0] for o in e.offsets), np.int64, len(e.ids))
-            ids.append(np.array(e.ids, np.int32))
-            sizes.append(np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(group)))
+        for at in range(0, len(groups), _TEXTS_A_CALL):  # the library's results take far more room than the ids
+            part = groups[at:at + _TEXTS_A_CALL]
+            for group, e in zip(part, self.tokenizer.encode_batch([" ".join(g) for g in part], add_special_tokens=False)):
+                ends = np.cumsum([len(w) + 1 for w in group])
+                starts = np.fromiter((o[0] for o in e.offsets), np.int64, len(e.ids))
+                ids.append(np.array(e.ids, np.int32))
+                sizes.append(np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(group)))
         count = np.concatenate(sizes).astype(np.int32)
         first = self.pooled + np.cumsum(count) - count
         self.pool.append(np.concatenate(ids))
@@ -115,12 +127,3 @@ class Encoder:
         total = np.concatenate(([0], np.cumsum(count)))
         flat = self.pool[0][np.arange(total[-1]) - np.repeat(total[:-1] - self.first[words], count)]
         return np.split(flat, total[bounds[1:-1]]) if texts else []
-
-
-def encoder(file: TokenizerFile) -> Encoder:
-    """The worker process's encoder for ``file``; its known words serve later tasks as well."""
-    memory = sys.modules.setdefault("tessera_encoders", types.ModuleType("tessera_encoders")).__dict__
-    key = (file.digest, file.words_apart)
-    if key not in memory:
-        memory[key] = Encoder(file)
-    return memory[key]
