@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.exact_dups import exact_duplicates
 from tessera.llm.jobs import MAX_TOKENS, word_tokenizer
-from tessera.llm.language import UNKNOWN, fit, identified
+from tessera.llm.language import UNKNOWN, fit, has_letter, identified
 from tessera.llm.leaks import contained_items
 from tessera.llm.near_dups import near_duplicates
 from tessera.llm.packing import packed
@@ -26,9 +26,16 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in some language: those without text or without a letter go."""
+    """Documents written in some language: those without text or without a letter go.
+
+    The label ``und`` names no language.  If no label does, nothing can be learned and every
+    text with a letter stays.
+    """
+    model = fit(docs.where(F.col("lang") != UNKNOWN))
+    if not model.languages:
+        return docs.where(has_letter("text"))
     columns = [F.col(c) for c in docs.columns]
-    found = identified(docs.select(F.struct(*columns).alias("row"), "text"), fit(docs))
+    found = identified(docs.select(F.struct(*columns).alias("row"), "text"), model)
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

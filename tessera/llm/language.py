@@ -140,6 +140,10 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     return model
 
 
+def has_letter(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identified(docs: DataFrame, model: CodeModel, text_col: str = "text", lead: float = 0.2) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, judged by the whole text alone.
 
@@ -159,8 +163,7 @@ def identified(docs: DataFrame, model: CodeModel, text_col: str = "text", lead:
                     [pa.array([sent.value.languages[i] for i in best], pa.string()), pa.array(score), pa.array(ahead)], ["lang", "score", "lead"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("lang", pa.string()), ("score", pa.float64()), ("lead", pa.float64())]))
 
-    letters: Column = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    known = letters & F.lit(bool(model.languages))
+    known = has_letter(text_col) & F.lit(bool(model.languages))
     if not model.languages:
         found = F.lit(None).cast("struct<lang:string,score:double,lead:double>")
     else:

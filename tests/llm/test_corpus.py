@@ -119,3 +119,11 @@ def test_pipeline_keeps_clean_documents(spark, prose, tmp_path):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in out} == {*range(20), 30, 36} and sum(r.doc_id == 36 for r in out) == 1
+
+
+def test_pipeline_keeps_unlabelled_documents(spark, frame):
+    rows = [(1, "some words"), (2, "été"), (3, None), (4, "12 ** 3"), (None, "x")]
+    for label in (None, "und"):
+        docs = frame([(i, text, label) for i, text in rows], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.known_language(spark, docs, "")
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
