@@ -106,15 +106,18 @@ class CodeModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1000) -> CodeModel:
-    """Fit on at most ``per_language`` whole texts of each language, chosen by a hash of the text.
+    """Fit on at most ``per_language`` different whole texts of each language, chosen by a hash of the text.
 
-    Up to 1,000 (``spark.sql.optimizer.windowGroupLimitThreshold``) every partition sends only
-    that many texts of a language; with more, all texts of a language would meet in one task.
+    Hashes are ranked without their copies, and only the chosen texts are moved.  Up to 1,000
+    (``spark.sql.optimizer.windowGroupLimitThreshold``) every partition sends only that many
+    hashes of a language; with more, all hashes of a language would meet in one task.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()) \
-        .select(F.col(lang_col).alias("language"), F.col(text_col).alias("text"))
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"))
-    sample = staged(rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+        .select(F.col(lang_col).alias("language"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    order = Window.partitionBy("language").orderBy("hash")
+    chosen = staged(rows.select("language", "hash").distinct().withColumn("place", F.row_number().over(order))
+                    .where(F.col("place") <= per_language).select("language", "hash"), "language")
+    sample = staged(rows.join(chosen, ["language", "hash"], "left_semi").groupBy("language", "hash").agg(F.min("text").alias("text"))
                     .select("language", utf8("text").alias("text")), "language")
     languages = [r.language for r in sample.select("language").distinct().orderBy("language").collect()]
     counts = np.zeros((len(languages), FEATURES), np.int64)

@@ -42,6 +42,16 @@ def test_language_on_held_out_texts(spark, frame):
     assert {r.lang_pred for r in identified(train, nobody).collect()} == {"und"}
 
 
+def test_language_learned_from_different_texts(frame):
+    rng = random.Random(5)
+    texts = [sentence(rng, "aa", 5) for _ in range(6)]
+
+    def weights(copies):
+        rows = [(i, t, "aa") for i, t in enumerate(t for t in texts for _ in range(copies))] + [(900, sentence(random.Random(1), "bb", 5), "bb")]
+        return fit(frame(rows, "doc_id long, text string, lang string"), per_language=6).weights
+    assert (weights(1) == weights(7)).all()
+
+
 def test_leaked_items(frame, prose):
     rng = random.Random(6)
     items = [(i, prose(rng.randrange(5, 60))) for i in range(40)] + [(50, None), (51, "two words"), (None, prose(30))]
