@@ -120,6 +120,21 @@ def test_page_text(spark, prose):
     assert (out[11].text, out[11].n_chars, out[None].text, out[11].url) == ("", 0, "x", None)
 
 
+def plain_page(prose, n=5):
+    """A page without an article element: ten menu entries and ``n`` paragraphs of its own."""
+    return "".join(f"<div>menu {i}</div>" for i in range(10)) + "".join(f"<p>{prose(9)}</p>" for _ in range(n))
+
+
+def texts_of(spark, pages):
+    rows = [(i, "http://one/x", p) for i, p in enumerate(pages)]
+    return [r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_without_unmarked_menus(spark, prose):
+    found = texts_of(spark, [None, ""] + [plain_page(prose) for _ in range(4)])
+    assert found[:2] == ["", ""] and all("menu" not in t and len(t.split()) == 45 for t in found[2:])
+
+
 def test_pipeline_keeps_clean_documents(spark, prose, tmp_path):
     leak, copy = prose(30), prose(200)
     rows = [(i, prose(80), "aa", "s", 1) for i in range(20)]
