@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm.language import codewords, fit, identified
 from tessera.llm.leaks import contained_items, minima, needed
-from tessera.llm.page_text import blocks, main_text, template, tree
+from tessera.llm.page_text import blocks, main_text, tree
 from tessera.llm.warc import read_records, seek_table, write_archive
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru", "se"], "bb": ["sch", "ein", "ung", "ver", "ß"], "cc": ["eau", "que", "é", "oi", "tre"]}
@@ -112,8 +112,7 @@ def test_page_text(spark, prose):
     assert text(page("<div>no <span>article</span></div>")) == "no article"
     assert text("") == text("<") [:0] == "" and text("plain &lt;") == "plain <"
     pages = [page(f"<article><h1>{prose(3)}</h1><p>Read on below</p>{''.join(f'<p>{prose(9)}</p>' for _ in range(n))}</article>", n) for n in range(1, 7)]
-    assert template([tree(p) for p in pages], 4) == {"Read on below"}
-    assert template([tree(pages[2])] * 9 + [tree(pages[3])], 4) == set()
+    assert all("Read on below" in t for t in texts_of(spark, [pages[2]] * 9 + [pages[3]]))
     rows = [(i, "http://one/x", p) for i, p in enumerate(pages)] + [(10, "http://two/x", pages[0]), (11, None, None), (12, "http://two", ""), (None, None, "x")]
     out = {r.page_id: r for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))).collect()}
     assert len(out) == len(rows) and all("Read on" not in out[i].text for i in range(6)) and "Read on below" in out[10].text
@@ -135,6 +134,15 @@ def test_page_text_without_unmarked_menus(spark, prose):
     assert found[:2] == ["", ""] and all("menu" not in t and len(t.split()) == 45 for t in found[2:])
 
 
+def test_page_text_learns_from_all_pages(spark, prose):
+    pages = [plain_page(prose)] * 40 + [plain_page(prose) for _ in range(5)] + [f"<section><p>{prose(9)}</p></section>"]
+    found = texts_of(spark, pages)
+    assert all("menu" not in t for t in found) and [len(t.split()) for t in found] == [45] * 45 + [9]
+    same = prose(300)
+    versions = [f"<p>{same}</p><p>{i} views</p>" for i in range(6)]
+    assert all(len(t.split()) == 302 for t in texts_of(spark, versions))
+
+
 def test_pipeline_keeps_clean_documents(spark, prose, tmp_path):
     leak, copy = prose(30), prose(200)
     rows = [(i, prose(80), "aa", "s", 1) for i in range(20)]
