@@ -134,6 +134,16 @@ def test_page_text_without_unmarked_menus(spark, prose):
     assert found[:2] == ["", ""] and all("menu" not in t and len(t.split()) == 45 for t in found[2:])
 
 
+def test_page_text_keeps_articles_with_telling_names():
+    text = lambda html: " ".join(blocks(tree(html), set()))
+    for start in ('<main class="site-main no-sidebar">', '<article class="post has-comments">', '<article class="post category-social">', '<main id="related">',
+                  '<div class="sidebar"><article class="comments">', '<main><div class="banner"><div class="menu"><article>', '<div class="sidebar"><main>'):
+        assert text(f'<div class="menu">m</div>{start}<div class="entry-header">a</div><div class="header">b</div><p>c</p><div class="social-share">s</div>') == "a b c"
+    comments = '<div id="comments"><article>d</article></div>'
+    assert text(f"<article>a</article>{comments}") == text(f'<div class="sidebar"><article>a</article>{comments}</div>') == "a"
+    assert text('<aside><article>x</article></aside><div class="banner"><article>a</article></div>') == "a"
+
+
 def test_page_text_learns_from_all_pages(spark, prose):
     pages = [plain_page(prose)] * 40 + [plain_page(prose) for _ in range(5)] + [f"<section><p>{prose(9)}</p></section>"]
     found = texts_of(spark, pages)
