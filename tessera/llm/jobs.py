@@ -18,6 +18,7 @@ from tessera.llm.near_dups import near_duplicates
 from tessera.llm.packing import packed
 from tessera.llm.page_text import main_text
 from tessera.llm.passages import without_repeated_passages
+from tessera.llm.pieces import encoded
 from tessera.llm.token_counts import token_counts
 from tessera.llm.tokens import TokenizerFile
 from tessera.llm.url_rules import judged_urls
@@ -101,3 +102,10 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicates(Tables(spark, folder)("documents"), shingle=4)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, as a digest, and a digest of the text decoded from them."""
+    model = TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = encoded(Tables(spark, folder)("documents"), model, round_trip=True)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
