@@ -22,6 +22,7 @@ from tessera.llm.pieces import encoded
 from tessera.llm.token_counts import token_counts
 from tessera.llm.tokens import TokenizerFile
 from tessera.llm.url_rules import judged_urls
+from tessera.llm.vector_codes import codes
 from tessera.llm.warc import read_records, write_archive
 from tessera.session import Tables, workspace
 
@@ -109,3 +110,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = encoded(Tables(spark, folder)("documents"), model, round_trip=True)
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for every embedding, with the error that it makes."""
+    return codes(Tables(spark, folder)("embeddings"))
