@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["categories", "departments", "products", "shoppers", "order_lines", "hit_messages", "readings",
           "review_messages", "taxi_trips", "flights", "employees", "file_events", "quiz_answers",
-          "quiz_questions", "documents", "embeddings", "pages"]
+          "quiz_questions", "documents", "embeddings", "pages", "benchmark"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
