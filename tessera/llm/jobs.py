@@ -19,6 +19,7 @@ from tessera.llm.packing import packed
 from tessera.llm.page_text import main_text
 from tessera.llm.passages import without_repeated_passages
 from tessera.llm.pieces import encoded
+from tessera.llm.ranking import ranked
 from tessera.llm.token_counts import token_counts
 from tessera.llm.tokens import TokenizerFile
 from tessera.llm.url_rules import judged_urls
@@ -46,6 +47,22 @@ r AS (SELECT *, CASE WHEN ('.' || host) LIKE '%.example.net' AND path LIKE '/en/
 SELECT page_id, host, path, rule, CASE WHEN rule IN ('net/', 'example.com/de/') THEN 'block' ELSE 'allow' END AS verdict FROM r"""
 
 
+RANKED_DOCUMENTS_SQL = r"""
+WITH d AS (SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM documents),
+b AS (SELECT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM benchmark),
+size AS (SELECT doc_id, count(*) AS n FROM d GROUP BY doc_id),
+total AS (SELECT count(*) AS texts, sum(n)::BIGINT AS terms FROM size),
+tf AS (SELECT doc_id, term, count(*) AS tf FROM d WHERE term IN (SELECT term FROM b) GROUP BY doc_id, term),
+weight AS (SELECT term, floor(1000 * ln((2 * texts + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w FROM tf, total GROUP BY term, texts),
+impact AS (SELECT doc_id, term, w * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * texts) // terms))) AS part
+           FROM tf JOIN size USING (doc_id) JOIN weight USING (term), total),
+scored AS (SELECT item_id, doc_id, sum(part)::BIGINT AS score FROM b JOIN impact USING (term) GROUP BY item_id, doc_id),
+ranked AS (SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score FROM scored WHERE score > 0)
+SELECT * FROM ranked WHERE rank <= 20"""
+
+
 def word_tokenizer() -> TokenizerFile:
     return TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), words_apart=True)
 
@@ -115,3 +132,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """An eight-byte code for every embedding, with the error that it makes."""
     return codes(Tables(spark, folder)("embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    tables = Tables(spark, folder)
+    return ranked(tables("documents"), tables("benchmark"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tessera.session import workspace
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to a fresh folder of ``job`` and read back."""
+def staged(df: DataFrame, job: str, *folders: str) -> DataFrame:
+    """``df`` written once to a fresh folder of ``job``, split by the columns ``folders``, and read back."""
     path = workspace(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

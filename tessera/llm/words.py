@@ -1,8 +1,9 @@
 """Words of UTF-8 texts as 64-bit hashes, and hashes of runs of words, a batch at a time.
 
-A word is a run of bytes other than the six ASCII white-space characters.  Texts are
-hashed in slices of about a megabyte cut between words, so memory does not grow with
-the length of a text.  All arithmetic is modulo 2**64, which is what ``uint64`` does.
+A word is a run of bytes other than the six ASCII white-space characters, unless other
+separators are named.  Texts are hashed in slices of about a megabyte cut between words, so
+memory does not grow with the length of a text.  All arithmetic is modulo 2**64, which is
+what ``uint64`` does.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 class WordHasher:
     """Hashes the words of texts; keeps its tables between calls within one task."""
 
-    def __init__(self, fold_case: bool = False):
+    def __init__(self, fold_case: bool = False, separators: bytes = b"\t\n\x0b\x0c\r "):
+        """``separators`` must include the space, which stands between joined texts."""
         byte = np.arange(256)
-        self.space = np.isin(byte, [9, 10, 11, 12, 13, 32])
+        self.space = np.isin(byte, list(separators))
         if fold_case:
             byte = np.where((byte >= 65) & (byte <= 90), byte + 32, byte)
         self.value = mix(byte.astype(np.uint64) + np.uint64(1))
