@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from tessera.session import workspace
 
+#: Rows in a batch sent to Python.  Rows are whole texts here, and a batch is held in both processes.
+BATCH_ROWS = "1000"
+
 
 def staged(df: DataFrame, job: str, *folders: str) -> DataFrame:
     """``df`` written once to a fresh folder of ``job``, split by the columns ``folders``, and read back."""
     path = workspace(df.sparkSession, job)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
