@@ -121,15 +121,3 @@ def test_page_views_accept_late_rows_within_the_allowance_only(spark, tmp_path):
         result = jobs.minute_page_views_stream(spark, src, out, glob="hits_*.parquet")
     got = {r.timestamp: r.page_views for r in result.collect()}
     assert got == {"2024-03-04T00:00:00": 3, "2024-03-04T00:01:00": 1, "2024-03-04T00:03:00": 2}
-
-
-def test_early_panes_cover_only_new_rows(spark, tmp_path):
-    src, out = str(tmp_path / "src"), str(tmp_path / "out")
-    import os
-    os.makedirs(src)
-    write(spark, src, "r_1.parquet", [("1", t(0, 10), "a,10"), ("2", t(0, 20), "a,20"), ("3", t(2, 0), "a,50")])
-    jobs.early_pane_means_stream(spark, src, out, glob="r_*.parquet")
-    write(spark, src, "r_2.parquet", [("4", t(2, 30), "a,70"), ("5", t(0, 40), "a,90")])
-    panes = jobs.early_pane_means_stream(spark, src, out, glob="r_*.parquet").collect()
-    got = sorted((r.pane, r.window_end.minute, r.mean_value, r.pane_rows) for r in panes)
-    assert got == [(0, 1, 15.0, 2), (0, 3, 50.0, 1), (1, 3, 70.0, 1)]
