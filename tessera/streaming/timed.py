@@ -178,9 +178,9 @@ def early_pane_means_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 # Reference SQL (DuckDB) over the whole hit_messages table.
 ABANDONED_CART_ALERTS_SQL = f"""
 WITH first AS (SELECT * FROM hit_messages QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY publish_time, data) = 1),
-e AS (SELECT data ->> '$.user_id' AS user_id, publish_time AS ts, string_split(data ->> '$.http_request', ' ')[2] AS path
-      FROM first WHERE {WEBLOG_PARSES_SQL} AND data ->> '$.user_id' IS NOT NULL),
-c AS (SELECT *, path = '/checkout' AS checkout FROM e WHERE path IN ('/cart', '/checkout')),
+p AS (SELECT publish_time AS ts, CASE WHEN {WEBLOG_PARSES_SQL} THEN data::JSON END AS log FROM first),
+e AS (SELECT log ->> '$.user_id' AS user_id, ts, string_split(log ->> '$.http_request', ' ')[2] AS path FROM p),
+c AS (SELECT *, path = '/checkout' AS checkout FROM e WHERE path IN ('/cart', '/checkout') AND user_id IS NOT NULL),
 n AS (SELECT *, lag(ts) OVER w AS before, lag(checkout) OVER w AS after_checkout, lead(ts) OVER w AS next, lead(checkout) OVER w AS then_checkout
       FROM c WINDOW w AS (PARTITION BY user_id ORDER BY ts, checkout)),
 g AS (SELECT *, sum(CASE WHEN NOT checkout AND (before IS NULL OR after_checkout OR ts - before > INTERVAL 30 MINUTE) THEN 1 ELSE 0 END)
