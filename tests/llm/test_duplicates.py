@@ -20,6 +20,15 @@ def edited(rng, text, share):
     return " ".join(f"edit{rng.randrange(10**6)}" if rng.random() < share else w for w in text.split())
 
 
+def test_texts_that_very_many_rows_share_are_cut_and_joined(frame):
+    rows = [(i, "the same  text" if i % 3 else "the same\ntext") for i in range(2, 3500)] + [(-5, "the same text"), (None, "the same text")]
+    rows += [(5000 + i, "pair") for i in range(2)] + [(6000 + i, f"own {i}") for i in range(50)]
+    out = {r.doc_id: r for r in exact_duplicates(frame(rows)).collect()}
+    shared = [out[i] for i, text in rows if text.startswith("the")]
+    assert {(r.keep_id, r.group_size) for r in shared} == {(-5, 3500)} and [r.doc_id for r in shared if r.kept] == [-5]
+    assert [(out[i].keep_id, out[i].group_size, out[i].kept) for i in (5000, 5001, 6000)] == [(5000, 2, True), (5000, 2, False), (6000, 1, True)]
+
+
 def test_exact_duplicates(spark, frame, prose):
     a, b = prose(30), prose(3000)
     rows = [(5, a), (3, a.replace(" ", "\n\t")), (9, a + " "), (8, b), (7, b), (1, None), (2, ""), (4, " "), (6, "A"), (10, "a"),
