@@ -129,12 +129,14 @@ def flight_dnn_classifier(spark: SparkSession, data_dir: str, hidden=(64, 16, 4)
     return _fit_and_score(spark, data_dir, build, "flight_dnn_classifier", out_dir)
 
 
+CELLS = 25
+
+
 def wide_sql() -> str:
-    """Wide features: location bands, grid cells, cell-pair and route keys."""
-    n = len(LAT_BOUNDS) + 1
+    """Wide features: location bands, their crosses hashed to ``CELLS`` grid cells, cell-pair and route keys."""
     dla, dlo = band_sql("dep_lat", LAT_BOUNDS), band_sql("dep_lon", LON_BOUNDS)
     ala, alo = band_sql("arr_lat", LAT_BOUNDS), band_sql("arr_lon", LON_BOUNDS)
-    dep_cell, arr_cell = f"({dla} * {n} + {dlo})", f"({ala} * {n} + {alo})"
+    dep_cell, arr_cell = f"pmod(hash({dla}, {dlo}), {CELLS})", f"pmod(hash({ala}, {alo}), {CELLS})"
     return (f"SELECT *, {dla} AS b_dla, {dlo} AS b_dlo, {ala} AS b_ala, {alo} AS b_alo, "
             f"{dep_cell} AS b_dep_cell, {arr_cell} AS b_arr_cell, "
             f"concat_ws('x', CAST({dep_cell} AS STRING), CAST({arr_cell} AS STRING)) AS cell_pair, "
@@ -160,7 +162,7 @@ def fit_wide_deep(train: DataFrame, hidden=(64, 32), max_iter: int = 100, seed:
         SQLTransformer(statement=wide_sql()),
         OneHotEncoder(inputCols=BAND_COLS, outputCols=WIDE_COLS[:len(BAND_COLS)], dropLast=False,
                       handleInvalid="keep"),
-        FeatureHasher(inputCols=["cell_pair"], outputCol="w_cell_pair", numFeatures=1296),
+        FeatureHasher(inputCols=["cell_pair"], outputCol="w_cell_pair", numFeatures=CELLS * CELLS),
         FeatureHasher(inputCols=["route"], outputCol="w_route", numFeatures=1000),
         VectorAssembler(inputCols=nums, outputCol="nums"),
         StandardScaler(inputCol="nums", outputCol="deep_in", withMean=True, withStd=True)]).fit(train)
