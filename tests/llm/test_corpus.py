@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import time
 
 import pyarrow.fs
 import zstandard
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm.language import codewords, fit, identified
 from tessera.llm.leaks import contained_items, minima, needed
-from tessera.llm.page_text import blocks, main_text, tree
+from tessera.llm.page_text import OUTSIDE, aligned, blocks, layout, main_text, tree
 from tessera.llm.warc import read_records, seek_table, write_archive
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru", "se"], "bb": ["sch", "ein", "ung", "ver", "ß"], "cc": ["eau", "que", "é", "oi", "tre"]}
@@ -106,16 +107,20 @@ def page(body, n=0):
             f'{body}<div id="comments"><p>a comment</div><footer>&copy; {n}</footer></body></html>')
 
 
+def text(html):
+    """The page's text without what a template would take away."""
+    return " ".join(t for _, fate, t in blocks(html)[1] if fate != OUTSIDE)
+
+
 def test_page_text(spark, prose):
-    text = lambda html: " ".join(blocks(tree(html), set()))
     assert text(page("<article><h1>A &amp; B &am</h1><p><b>c<br>d<p>e<i>f</i>\n g&nbsp;h</p><ul><li>i<li>j</ul><form>no</form></article>side")) == "A & B &am c d ef g h i j"
     assert text(page("<div>no <span>article</span></div>")) == "no article"
     assert text("") == text("<") [:0] == "" and text("plain &lt;") == "plain <"
-    pages = [page(f"<article><h1>{prose(3)}</h1><p>Read on below</p>{''.join(f'<p>{prose(9)}</p>' for _ in range(n))}</article>", n) for n in range(1, 7)]
+    pages = [page(f"<article><h1>{prose(3)}</h1><h2>Ingredients</h2><p><a href='/all'>Read on below</a></p>{''.join(f'<p>{prose(9)}</p>' for _ in range(n))}</article>", n) for n in range(1, 7)]
     assert all("Read on below" in t for t in texts_of(spark, [pages[2]] * 9 + [pages[3]]))
     rows = [(i, "http://one/x", p) for i, p in enumerate(pages)] + [(10, "http://two/x", pages[0]), (11, None, None), (12, "http://two", ""), (None, None, "x")]
     out = {r.page_id: r for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))).collect()}
-    assert len(out) == len(rows) and all("Read on" not in out[i].text for i in range(6)) and "Read on below" in out[10].text
+    assert len(out) == len(rows) and all("Read on" not in out[i].text and "Ingredients" in out[i].text for i in range(6)) and "Read on below" in out[10].text
     assert (out[11].text, out[11].n_chars, out[None].text, out[11].url) == ("", 0, "x", None)
 
 
@@ -135,7 +140,6 @@ def test_page_text_without_unmarked_menus(spark, prose):
 
 
 def test_page_text_keeps_articles_with_telling_names():
-    text = lambda html: " ".join(blocks(tree(html), set()))
     for start in ('<main class="site-main no-sidebar">', '<article class="post has-comments">', '<article class="post category-social">', '<main id="related">',
                   '<div class="sidebar"><article class="comments">', '<main><div class="banner"><div class="menu"><article>', '<div class="sidebar"><main>'):
         assert text(f'<div class="menu">m</div>{start}<div class="entry-header">a</div><div class="header">b</div><p>c</p><div class="social-share">s</div>') == "a b c"
@@ -144,6 +148,28 @@ def test_page_text_keeps_articles_with_telling_names():
     assert text('<aside><article>x</article></aside><div class="banner"><article>a</article></div>') == "a"
 
 
+def test_page_text_keeps_an_inns_menu():
+    assert text('<article><p>a</p><section id="menu"><h2>Soup</h2><p>of the day</p></section><div class="menu"><a href="/">next</a></div></article>') == "a Soup of the day"
+
+
+def test_page_text_of_unclosed_elements():
+    took = []
+    for n in (5_000, 40_000):
+        html, start = "<div><span><b>x" * n + "</i>" * n + "<article class='menu'>" * n, time.process_time()
+        assert text(html) == " ".join("x" * n)
+        took.append(time.process_time() - start)
+    assert took[1] < 30 * took[0]
+
+
+def test_pages_aligned_with_a_wrapper():
+    shape = lambda html: layout(tree(html))
+    wrapper = shape("<div><ul><li>a<li>b</ul></div><div><p>c<p>d</div><footer>e</footer>")
+    assert wrapper == ":-1 div:0 ul:1 li:2 div:0 p:4 footer:0"
+    assert aligned(wrapper, wrapper) == list(range(7))
+    page = shape("<h1>x</h1><div><p>c</div><footer>e</footer>")  # its only div is the wrapper's second
+    assert page == ":-1 h1:0 div:0 p:2 footer:0" and aligned(page, wrapper) == [0, -1, 4, 5, 6]
+
+
 def test_page_text_learns_from_all_pages(spark, prose):
     pages = [plain_page(prose)] * 40 + [plain_page(prose) for _ in range(5)] + [f"<section><p>{prose(9)}</p></section>"]
     found = texts_of(spark, pages)
