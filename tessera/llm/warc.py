@@ -136,7 +136,8 @@ def read_records(index: DataFrame) -> DataFrame:
     """The records that ``index`` names, read from their frames alone.
 
     Returns ``id, payload_bytes, payload_digest, record_type, refers_to, payload``; a revisit has the
-    size and digest of the payload that it repeats, and a null payload.
+    size and digest of the payload that it repeats, and a null payload.  A payload that does not
+    match its digest is an error.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, at, frame, source = None, None, b"", None
@@ -152,7 +153,10 @@ def read_records(index: DataFrame) -> DataFrame:
                 headers, full, payload = parsed(frame[start:start + size])
                 kind, original = headers["WARC-Type"], headers.get("WARC-Refers-To")
                 name = headers["WARC-Record-ID"][1 + len(_URN):-1]
-                rows.append((int(name) if name else None, full, headers["WARC-Payload-Digest"].removeprefix("sha1:"), kind,
+                digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                if kind == "response" and digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
+                    raise ValueError(f"{file}: the payload of record {name} does not match its digest")
+                rows.append((int(name) if name else None, full, digest, kind,
                              int(original[1 + len(_URN):-1]) if original else None, payload if kind == "response" else None))
                 held += size
                 if held >= 16 << 20:
@@ -165,5 +169,6 @@ def read_records(index: DataFrame) -> DataFrame:
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)],
                                names=["id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
 
-    return index.repartition("file").sortWithinPartitions("file", "frame_start", "start").mapInArrow(
+    bundles = index.select("file").distinct().count()  # a stated number, as the index is far smaller than what it points to
+    return index.repartition(max(1, bundles), "file").sortWithinPartitions("file", "frame_start", "start").mapInArrow(
         read, "id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
