@@ -62,3 +62,43 @@ def endless_chains(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
     loop_members = jump.select(F.col("nxt").alias("id")).distinct()
     return jump.select("id").join(loop_members.withColumn("on_cycle", F.lit(True)), "id", "left") \
         .select(F.col("id").alias(id_col), F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"))
+
+
+def _rings(nodes: DataFrame) -> DataFrame:
+    """``id, ring``: members of closed loops of ``id, parent`` with the smallest id of their loop."""
+    members = endless_chains(nodes, "id", "parent").where("on_cycle").select("id")
+    jump = cut_lineage(nodes.join(members, "id").select("id", F.col("parent").alias("nxt"), F.col("id").alias("ring")))
+    for _ in range(math.ceil(math.log2(jump.count() + 1))):
+        jump = cut_lineage(jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"))
+                           .select("a.id", "b.nxt", F.least("a.ring", "b.ring").alias("ring")))
+    return jump.select("id", "ring")
+
+
+def totals_below(nodes: DataFrame, id_col: str, parent_col: str, value_col: str) -> DataFrame:
+    """For every node, how many others lead to it by their parents, and the sum of their values.
+
+    A parent that is NULL, no node or the node itself counts as none.  All members of a closed
+    loop lead to each other; a loop is taken as one node for the sums.
+
+    After k rounds a node holds the sums of all nodes less than 2^k steps below it, and points to
+    its ancestor 2^k steps up, where it is added next.  So rounds grow with the logarithm of the
+    depth, and no round has more rows than there are nodes: pairs of nodes are never listed.
+
+    ``nodes`` has unique ids.  Returns ``<id_col>, below, total``; a NULL value counts as 0.
+    """
+    rows = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"), F.coalesce(value_col, F.lit(0)).alias("value"))
+    known = rows.select(F.col("id").alias("parent"))
+    linked = rows.where("id <> parent").join(known, "parent", "left_semi").select("id", "parent")
+    rows = cut_lineage(rows.drop("parent").join(linked, "id", "left"))
+    rings = _rings(rows.select("id", "parent"))
+    placed = rows.join(rings, "id", "left").join(rings.toDF("parent", "parent_ring"), "parent", "left") \
+        .select("id", "value", F.coalesce("ring", "id").alias("node"), F.when(F.col("ring").isNull(), F.coalesce("parent_ring", "parent")).alias("up"))
+    placed = cut_lineage(placed)
+    tree = cut_lineage(placed.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n"), F.sum("value").alias("total")))
+    while not tree.where("up is not null").isEmpty():
+        arriving = tree.where("up is not null").groupBy(F.col("up").alias("node")).agg(F.sum("n").alias("more"), F.sum("total").alias("added"))
+        above = tree.select(F.col("node").alias("up"), F.col("up").alias("next"))
+        tree = cut_lineage(tree.join(above, "up", "left").join(arriving, "node", "left").select(
+            "node", F.col("next").alias("up"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"),
+            (F.col("total") + F.coalesce("added", F.lit(0))).alias("total")))
+    return placed.join(tree.drop("up"), "node").select(F.col("id").alias(id_col), (F.col("n") - 1).alias("below"), (F.col("total") - F.col("value")).alias("total"))

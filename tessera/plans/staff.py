@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import endless_chains, level_order
+from tessera.operators.graph import endless_chains, level_order, totals_below
 from tessera.operators.windows import rank_desc_by_levels
 from tessera.session import Tables
 
@@ -67,6 +67,18 @@ def reporting_cycle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return endless_chains(Tables(spark, data_dir)("employees"), "employee_id", "manager_id")
 
 
+def staff_cost_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count and salaries of everyone below each manager, at any depth.
+
+    Where a reporting line runs in a circle, all in the circle are each other's staff.
+    """
+    employees = Tables(spark, data_dir)("employees").select("employee_id", "manager_id", "salary")
+    direct = employees.where("employee_id <> manager_id").groupBy(F.col("manager_id").alias("employee_id")) \
+        .agg(F.count("*").alias("direct_staff"))
+    return totals_below(employees, "employee_id", "manager_id", "salary").where("below > 0").join(direct, "employee_id") \
+        .select("employee_id", "direct_staff", F.col("below").alias("all_staff"), F.col("total").cast("decimal(28,2)").alias("salary_total"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
 SALARY_RANK_IN_DEPARTMENT_SQL = """
 SELECT employee_id, department_id, salary,
@@ -112,3 +124,13 @@ SELECT start_id AS employee_id,
        bool_or(cur = start_id AND steps > 0) AS on_cycle
 FROM walk GROUP BY start_id HAVING max(steps) > (SELECT count(*) FROM employees)
 """
+
+STAFF_COST_BY_MANAGER_SQL = """
+WITH RECURSIVE steps AS (SELECT e.employee_id, e.manager_id FROM employees e JOIN employees m ON e.manager_id = m.employee_id),
+below(staff, boss) AS (
+  SELECT employee_id, manager_id FROM steps
+  UNION SELECT b.staff, s.manager_id FROM below b JOIN steps s ON b.boss = s.employee_id)
+SELECT boss AS employee_id, (SELECT count(*) FROM steps s WHERE s.manager_id = boss AND s.employee_id <> boss) AS direct_staff,
+       count(*) AS all_staff, CAST(coalesce(sum(salary), 0) AS DECIMAL(28, 2)) AS salary_total
+FROM below JOIN employees ON staff = employee_id WHERE staff <> boss GROUP BY boss
+"""
