@@ -32,6 +32,7 @@ def folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, rows", [
     (timed.abandoned_cart_alerts, 1),
     (deliveries.delivery_status_stream, 2),
+    (timed.early_pane_means_stream, 3),
 ])
 def test_stream_reads_all_files_of_a_table(spark, folder, job, rows):
     assert job(spark, folder).count() == rows
