@@ -34,6 +34,7 @@ def folder(spark, tmp_path_factory):
     (deliveries.delivery_status_stream, 2),
     (timed.early_pane_means_stream, 3),
     (jobs.hourly_reading_mean_stream, 1),
+    (jobs.keyed_reading_means_stream, 2),
 ])
 def test_stream_reads_all_files_of_a_table(spark, folder, job, rows):
     assert job(spark, folder).count() == rows
