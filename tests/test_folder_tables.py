@@ -36,6 +36,7 @@ def folder(spark, tmp_path_factory):
     (jobs.hourly_reading_mean_stream, 1),
     (jobs.keyed_reading_means_stream, 2),
     (jobs.mean_threshold_routing_stream, 2),
+    (jobs.minute_page_views_stream, 1),
 ])
 def test_stream_reads_all_files_of_a_table(spark, folder, job, rows):
     assert job(spark, folder).count() == rows
