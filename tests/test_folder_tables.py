@@ -38,6 +38,7 @@ def folder(spark, tmp_path_factory):
     (jobs.mean_threshold_routing_stream, 2),
     (jobs.minute_page_views_stream, 1),
     (jobs.reading_log_values_stream, 3),
+    (jobs.reading_window_sum_stream, 2),
 ])
 def test_stream_reads_all_files_of_a_table(spark, folder, job, rows):
     assert job(spark, folder).count() == rows
