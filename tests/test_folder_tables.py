@@ -39,6 +39,7 @@ def folder(spark, tmp_path_factory):
     (jobs.minute_page_views_stream, 1),
     (jobs.reading_log_values_stream, 3),
     (jobs.reading_window_sum_stream, 2),
+    (jobs.weblog_dead_letter_stream, 1),
 ])
 def test_stream_reads_all_files_of_a_table(spark, folder, job, rows):
     assert job(spark, folder).count() == rows
