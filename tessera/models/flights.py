@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import (FeatureHasher, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexerModel,
-                                VectorAssembler)
+                                VarianceThresholdSelector, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -115,18 +115,25 @@ def flight_ontime_classifier(spark: SparkSession, data_dir: str, out_dir: str |
 
 def flight_dnn_classifier(spark: SparkSession, data_dir: str, hidden=(64, 16, 4), out_dir: str | None = None,
                           max_iter: int = 100, seed: int = 7) -> DataFrame:
-    """Feed-forward network (sigmoid hidden layers) on scaled numerics and one-hot categoricals."""
-    def build(train):
+    """Feed-forward network (sigmoid hidden layers) on scaled numerics and one-hot categoricals.
+
+    The network keeps its input as dense blocks.  Hash buckets that are the same in all training
+    rows, most of them because no airport falls into them, teach it nothing and are left out.
+    """
+    def fit(train):
         vocab = carrier_vocabulary(train)
-        n_in = len(NUMERIC) + len(vocab) + 1 + 2 * 1000
-        return Pipeline(stages=[
+        prefix = Pipeline(stages=[
             SQLTransformer(statement=numeric_sql()), *carrier_encoder(vocab), *airport_hashers(),
             VectorAssembler(inputCols=[f"n_{c}" for c in NUMERIC], outputCol="nums"),
             StandardScaler(inputCol="nums", outputCol="nums_s", withMean=True, withStd=True),
-            VectorAssembler(inputCols=["nums_s", "carrier_v", "origin_v", "dest_v"], outputCol="features"),
-            MultilayerPerceptronClassifier(featuresCol="features", labelCol="ontime",
-                                           layers=[n_in, *hidden, 2], maxIter=max_iter, seed=seed)])
-    return _fit_and_score(spark, data_dir, build, "flight_dnn_classifier", out_dir)
+            VectorAssembler(inputCols=["origin_v", "dest_v"], outputCol="airports"),
+            VarianceThresholdSelector(featuresCol="airports", outputCol="airports_v", varianceThreshold=0.0),
+            VectorAssembler(inputCols=["nums_s", "carrier_v", "airports_v"], outputCol="features")]).fit(train)
+        n_in = len(NUMERIC) + len(vocab) + 1 + len(prefix.stages[-2].selectedFeatures)
+        network = MultilayerPerceptronClassifier(featuresCol="features", labelCol="ontime", layers=[n_in, *hidden, 2],
+                                                 maxIter=max_iter, seed=seed).fit(prefix.transform(train))
+        return PipelineModel(stages=[*prefix.stages, network])
+    return _fit_and_score(spark, data_dir, lambda train: _Fitted(fit), "flight_dnn_classifier", out_dir)
 
 
 CELLS = 25
