@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
 from typing import Callable
 
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -65,14 +67,18 @@ def kmeans_costs(points: DataFrame, ks=range(1, 10), seed: int = 3, max_iter: in
                        F.sum(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)).alias("sq"),
                        *[F.sum(F.col("v")[i]).alias(f"s{i}") for i in range(dims)]).first()
     n = stats["n"]
-    costs = []
-    for k in ks:
+
+    def cost(k: int) -> tuple[int, float]:
         if k == 1:
             total = sum(stats[f"s{i}"] ** 2 for i in range(dims))
-            costs.append((1, float(stats["sq"] - total / n) if n else 0.0))
-        else:
-            model = KMeans(k=k, initMode="random", weightCol="rows", maxIter=max_iter, seed=seed).fit(vec)
-            costs.append((k, float(model.summary.trainingCost)))
+            return 1, float(stats["sq"] - total / n) if n else 0.0
+        model = KMeans(k=k, initMode="random", weightCol="rows", maxIter=max_iter, seed=seed).fit(vec.where("rows > 0"))
+        return k, float(model.summary.trainingCost)
+
+    # Every iteration is a short job, so fits run side by side to keep the cores busy.  A filtered view of
+    # the cached rows makes each fit hold its points as vectors, not unpack them anew in every iteration.
+    with ThreadPool(4) as pool:
+        costs = pool.map(inheritable_thread_target(points.sparkSession)(cost), ks, chunksize=1)
     vec.unpersist()
     return costs
 

@@ -19,3 +19,19 @@ def test_network_has_no_inputs_for_unused_buckets(spark, tmp_path):
                                 "distance double, avg_dep_delay double, avg_arr_delay double, ontime double").write.parquet(f"{tmp_path}/flights.parquet")
     assert flight_dnn_classifier(spark, str(tmp_path), out_dir=f"{tmp_path}/out", max_iter=3).count() == 60
     assert PipelineModel.load(f"{tmp_path}/out/model").stages[-1].getLayers()[0] <= 5 + 2 + 6
+
+
+def test_clusterings_are_fitted_side_by_side(spark, monkeypatch):
+    from tessera.models import documents
+    together = threading.Barrier(2, timeout=20)
+
+    class Fit:
+        def __init__(self, k, **_):
+            self.k = k
+
+        def fit(self, points):
+            together.wait()
+            return SimpleNamespace(summary=SimpleNamespace(trainingCost=10 - self.k))
+    monkeypatch.setattr(documents, "KMeans", Fit)
+    points = spark.createDataFrame([([0.0, 1.0],), ([2.0, 1.0],)], "v array<double>")
+    assert documents.kmeans_costs(points, range(1, 6)) == [(1, 2.0), (2, 8.0), (3, 7.0), (4, 6.0), (5, 5.0)]
