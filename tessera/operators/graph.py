@@ -1,7 +1,7 @@
 """Parent/child tables: level-order walk and never-ending reference chains.
 
-Both are iterative joins.  Each round's result is checkpointed to the shared folder so
-the plan stays short and a lost executor recomputes one round, not the whole history.
+All are iterative joins.  Each round's result is written to the shared folder so the plan
+stays short and a lost executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.windows import global_positions
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, stored
 
 
 def level_order(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -55,10 +55,10 @@ def endless_chains(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
         .join(ids.select(F.col("id").alias("nxt")), "nxt", "left_semi")
     n = ids.count()
     rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    jump = cut_lineage(succ.select("id", "nxt"))
+    jump = stored(succ.select("id", "nxt"), "graph")
     for _ in range(rounds):
-        jump = cut_lineage(jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"))
-                           .select(F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt")))
+        jump = stored(jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"))
+                           .select(F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt")), "graph")
     loop_members = jump.select(F.col("nxt").alias("id")).distinct()
     return jump.select("id").join(loop_members.withColumn("on_cycle", F.lit(True)), "id", "left") \
         .select(F.col("id").alias(id_col), F.coalesce("on_cycle", F.lit(False)).alias("on_cycle"))
@@ -67,10 +67,10 @@ def endless_chains(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
 def _rings(nodes: DataFrame) -> DataFrame:
     """``id, ring``: members of closed loops of ``id, parent`` with the smallest id of their loop."""
     members = endless_chains(nodes, "id", "parent").where("on_cycle").select("id")
-    jump = cut_lineage(nodes.join(members, "id").select("id", F.col("parent").alias("nxt"), F.col("id").alias("ring")))
+    jump = stored(nodes.join(members, "id").select("id", F.col("parent").alias("nxt"), F.col("id").alias("ring")), "graph")
     for _ in range(math.ceil(math.log2(jump.count() + 1))):
-        jump = cut_lineage(jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"))
-                           .select("a.id", "b.nxt", F.least("a.ring", "b.ring").alias("ring")))
+        jump = stored(jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id"))
+                           .select("a.id", "b.nxt", F.least("a.ring", "b.ring").alias("ring")), "graph")
     return jump.select("id", "ring")
 
 
@@ -89,16 +89,16 @@ def totals_below(nodes: DataFrame, id_col: str, parent_col: str, value_col: str)
     rows = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"), F.coalesce(value_col, F.lit(0)).alias("value"))
     known = rows.select(F.col("id").alias("parent"))
     linked = rows.where("id <> parent").join(known, "parent", "left_semi").select("id", "parent")
-    rows = cut_lineage(rows.drop("parent").join(linked, "id", "left"))
+    rows = stored(rows.drop("parent").join(linked, "id", "left"), "graph")
     rings = _rings(rows.select("id", "parent"))
     placed = rows.join(rings, "id", "left").join(rings.toDF("parent", "parent_ring"), "parent", "left") \
         .select("id", "value", F.coalesce("ring", "id").alias("node"), F.when(F.col("ring").isNull(), F.coalesce("parent_ring", "parent")).alias("up"))
-    placed = cut_lineage(placed)
-    tree = cut_lineage(placed.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n"), F.sum("value").alias("total")))
+    placed = stored(placed, "graph")
+    tree = stored(placed.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n"), F.sum("value").alias("total")), "graph")
     while not tree.where("up is not null").isEmpty():
         arriving = tree.where("up is not null").groupBy(F.col("up").alias("node")).agg(F.sum("n").alias("more"), F.sum("total").alias("added"))
         above = tree.select(F.col("node").alias("up"), F.col("up").alias("next"))
-        tree = cut_lineage(tree.join(above, "up", "left").join(arriving, "node", "left").select(
+        tree = stored(tree.join(above, "up", "left").join(arriving, "node", "left").select(
             "node", F.col("next").alias("up"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"),
-            (F.col("total") + F.coalesce("added", F.lit(0))).alias("total")))
+            (F.col("total") + F.coalesce("added", F.lit(0))).alias("total")), "graph")
     return placed.join(tree.drop("up"), "node").select(F.col("id").alias(id_col), (F.col("n") - 1).alias("below"), (F.col("total") - F.col("value")).alias("total"))

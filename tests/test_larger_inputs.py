@@ -35,3 +35,11 @@ def test_clusterings_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(documents, "KMeans", Fit)
     points = spark.createDataFrame([([0.0, 1.0],), ([2.0, 1.0],)], "v array<double>")
     assert documents.kmeans_costs(points, range(1, 6)) == [(1, 2.0), (2, 8.0), (3, 7.0), (4, 6.0), (5, 5.0)]
+
+
+def test_totals_in_a_long_loop_take_few_seconds(spark):
+    from tessera.operators.graph import totals_below
+    staff = spark.range(300).selectExpr("id", "(id + 1) % 300 AS boss", "1 AS pay")
+    start = time.perf_counter()
+    assert {(r.below, r.total) for r in totals_below(staff, "id", "boss", "pay").collect()} == {(299, 299)}
+    assert time.perf_counter() - start < 90
