@@ -31,8 +31,6 @@ _WORD = (r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|po
 CHROME_NAME = re.compile(rf"{_WORD}([_-]+{_WORD})*", re.I)
 #: names that an article may also give to its own text, such as an inn's menu
 AMBIGUOUS = re.compile(r"menu|nav\w*", re.I)
-#: pairs of elements up to which a page is aligned with its wrapper
-MOST_PAIRS = 1_000_000
 #: what becomes of a block: it is no article text, it goes if the template holds it, it stays
 OUTSIDE, SLOT, KEPT = 0, 1, 2
 
@@ -195,19 +193,28 @@ def _children(shape: str) -> tuple[list[str], list[list[int]], list[list[int]]]:
     return tags, inner, levels
 
 
+def _structures(tags: list[str], inner: list[list[int]], known: dict[tuple, int]) -> list[int]:
+    """A number for the structure of each element, equal for equal ones; ``known`` holds those met so far."""
+    kinds = [0] * len(tags)
+    for i in reversed(range(len(tags))):
+        kinds[i] = known.setdefault((tags[i], *(kinds[j] for j in inner[i])), len(known))
+    return kinds
+
+
 @lru_cache(64)
 def aligned(page: str, wrapper: str) -> list[int]:
     """For each element of ``page`` its counterpart in ``wrapper``, or -1, by simple tree matching.
 
     Elements match if their tags and parents do, in order, such that most elements have a
-    counterpart.  Layouts with over ``MOST_PAIRS`` pairs of elements only match if they are equal.
+    counterpart.  How well two elements match depends only on what they hold, so elements with the
+    same structure are compared once.
     """
     if page == wrapper:
         return list(range(page.count(" ") + 1))
     (tags, inner, levels), (others, slots, floors) = _children(page), _children(wrapper)
     found = [-1] * len(tags)
-    if len(tags) * len(others) > MOST_PAIRS:
-        return found
+    known: dict[tuple, int] = {}
+    kinds, forms = _structures(tags, inner, known), _structures(others, slots, known)
     score: dict[tuple[int, int], int] = {}
 
     def table(a: int, b: int) -> list[list[int]]:
@@ -216,15 +223,15 @@ def aligned(page: str, wrapper: str) -> list[int]:
         for i in inner[a]:
             row = [0]
             for j, slot in enumerate(slots[b]):
-                row.append(max(row[j], best[-1][j + 1], best[-1][j] + score.get((i, slot), 0)))
+                row.append(max(row[j], best[-1][j + 1], best[-1][j] + score.get((kinds[i], forms[slot]), 0)))
             best.append(row)
         return best
 
     for level, floor in reversed(list(zip(levels, floors))):
-        for a in level:
-            for b in floor:
-                if tags[a] == others[b]:
-                    score[a, b] = 1 + table(a, b)[-1][-1]
+        for kind, a in {kinds[a]: a for a in level}.items():
+            for form, b in {forms[b]: b for b in floor}.items():
+                if tags[a] == others[b] and (kind, form) not in score:
+                    score[kind, form] = 1 + table(a, b)[-1][-1]
     found[0], pairs = 0, [(0, 0)]
     while pairs:
         a, b = pairs.pop()

@@ -170,6 +170,11 @@ def test_pages_aligned_with_a_wrapper():
     assert page == ":-1 h1:0 div:0 p:2 footer:0" and aligned(page, wrapper) == [0, -1, 4, 5, 6]
 
 
+def test_large_pages_are_aligned_too():
+    page = ":-1" + " p:0" * 1_100
+    assert aligned(page, page + " footer:0") == list(range(1_101))
+
+
 def test_page_text_learns_from_all_pages(spark, prose):
     pages = [plain_page(prose)] * 40 + [plain_page(prose) for _ in range(5)] + [f"<section><p>{prose(9)}</p></section>"]
     found = texts_of(spark, pages)
