@@ -22,6 +22,8 @@ CANDIDATES = "query_id long, vec_id long, score double"
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 # Queries that are broadcast at once.
 QUERY_BLOCK = 10_000
+# Corpus vectors that a task scores at once against a block, so that the scores take 160 MB at most.
+SCORED_ROWS = 2_000
 
 
 class _Best:
@@ -50,9 +52,7 @@ def _partial_topk(query_ids: np.ndarray, vectors, k: int, exclude_self: bool, in
         queries = vectors.value
         best = [_Best(k) for _ in query_ids]
         probing = index.nearest(queries, index.probes) if index else None
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in (batch[start:start + SCORED_ROWS] for batch in batches for start in range(0, len(batch), SCORED_ROWS)):
             ids = pdf["vec_id"].to_numpy()
             corpus = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
             if index:

@@ -43,3 +43,15 @@ def test_totals_in_a_long_loop_take_few_seconds(spark):
     start = time.perf_counter()
     assert {(r.below, r.total) for r in totals_below(staff, "id", "boss", "pay").collect()} == {(299, 299)}
     assert time.perf_counter() - start < 90
+
+
+def test_scores_are_held_for_few_vectors_at_once():
+    from tessera.retrieval.search import _partial_topk
+    batch = pd.DataFrame({"vec_id": np.arange(10_000), "embedding": list(np.arange(20_000.0).reshape(-1, 2))})
+    search = _partial_topk(np.arange(2_000), SimpleNamespace(value=np.ones((2_000, 2))), 1, False, None)
+    tracemalloc.start()
+    best = pd.concat(search([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 2_000 and set(best.vec_id) == {9_999}
+    assert peak < 80e6  # all scores at once take 160 MB
