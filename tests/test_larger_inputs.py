@@ -55,3 +55,12 @@ def test_scores_are_held_for_few_vectors_at_once():
     tracemalloc.stop()
     assert len(best) == 2_000 and set(best.vec_id) == {9_999}
     assert peak < 80e6  # all scores at once take 160 MB
+
+
+def test_decoded_envelopes_are_kept_once(spark, capsys):
+    from tessera.plans.ingest import decode_envelopes
+    rows, rejected = decode_envelopes(spark.createDataFrame([("1", "!!"), ("2", "e30=")], "message_id string, payload string"))
+    assert {(r.message_id, r.payload, r.failed_step) for r in rejected.collect()} == {("1", "!!", "base64"), ("2", "e30=", "fields")}
+    rows.explain()
+    kept = capsys.readouterr().out.split("InMemoryRelation [")[1].split("]")[0]
+    assert "_log#" in kept and "_raw#" not in kept and "_text#" not in kept
