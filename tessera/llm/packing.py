@@ -16,7 +16,7 @@ from tessera.llm.staging import utf8
 from tessera.llm.tokens import Encoder, TokenizerFile
 from tessera.llm.words import slices
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 

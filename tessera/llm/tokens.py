@@ -13,7 +13,7 @@ from tessera.llm.words import WordHasher
 
 _KNOWN_WORDS = 1_000_000
 _WORDS_A_TEXT = 32
-_TEXTS_A_CALL = 256
+_TEXTS_A_CALL = 64
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Words of UTF-8 texts as 64-bit hashes, and hashes of runs of words, a batch at a time.
 
 A word is a run of bytes other than the six ASCII white-space characters, unless other
-separators are named.  Texts are hashed in slices of about a megabyte cut between words, so
+separators are named.  Texts are hashed in slices of about 256 KB cut between words, so
 memory does not grow with the length of a text.  All arithmetic is modulo 2**64, which is
 what ``uint64`` does.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:

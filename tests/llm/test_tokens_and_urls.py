@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ from tessera.llm.packing import pack, packed
 from tessera.llm.token_counts import read_cache, token_counts
 from tessera.llm.tokens import Encoder, TokenizerFile
 from tessera.llm.url_rules import RuleTrie, judged_urls
+from tessera.llm.words import WordHasher
 
 ODD = [None, "", " ", "a", "A  b\tc", "it's 1234 o'clock!!", "İstanbul ΑΣ ς e\u0301 ﬁ", "<|endoftext|>x<|endoftext|> y <|startoftext|>",
        "no\u00a0break\u2003space \x1c x", "日本語 テキスト", "x" * 5000, "\x00 nul", "a\u0301 \u0301b"]
@@ -110,3 +112,13 @@ def test_urls_are_judged(spark):
     assert [tuple(r) for r in sorted(out)] == [
         (1, "www.example.net", "/en/A", "example.net/en/", "allow"), (2, "x.net", "", None, "allow"), (3, "", "", None, "allow"),
         (4, "", "", None, "allow"), (5, "b.net", "", None, "allow"), (6, "É.net", "/\n/z", "net/", "block")]
+
+
+def test_hashing_a_long_text_takes_little_room():
+    texts = [(b"a" * 99 + b" ") * 40_000]
+    tracemalloc.start()
+    words, bounds = WordHasher()(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words) == bounds[1] == 40_000 and len(set(words.tolist())) == 1
+    assert peak < 24 << 20
